@@ -1,0 +1,23 @@
+"""Every dataset with reference SQL returns the same rows as DuckDB runs of it."""
+
+import pytest
+
+from sellerlens import datasets
+from sellerlens.plans.sql import names, query_sql
+from tests.support import assert_same_rows, duck
+
+
+@pytest.mark.parametrize("name", names())
+def test_matches_reference_sql(spark, sf001, name):
+    actual = getattr(datasets, name)(spark, sf001)
+    expected = duck(sf001, query_sql(name))
+    assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", ["seller_sales_summary", "delivery_fact", "delivery_alerts"])
+def test_odd_tables_match_reference_sql(spark, name):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    actual = getattr(datasets, name)(spark, odd)
+    assert_same_rows(actual, duck(odd, query_sql(name)))
