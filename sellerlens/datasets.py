@@ -14,13 +14,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerlens.operators import geocode
-from sellerlens.plans import delivery, dimensions, sales
+from sellerlens.plans import delivery, dimensions, quality, reports, sales
+from sellerlens.schemas import RAW_TABLES
 from sellerlens.sources.tables import RawTables
 
 AS_OF = dt.date(2018, 9, 3)
 OPEN_FROM = dt.date(2018, 8, 1)
 # The boundary as first written in the original job: the tenth of the open month.
 OPEN_FROM_AS_WRITTEN = dt.date(2018, 8, 10)
+# Cleaned points farther than this from their zip centroid are reported as outliers.
+OUTLIER_KM = 100.0
 
 
 def tables(spark: SparkSession, folder: str) -> RawTables:
@@ -121,3 +124,169 @@ def seller_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_alerts(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return delivery.delivery_alerts(t.market_orders, t.order_items, AS_OF)
+
+
+# -- delivery performance reports ------------------------------------------
+
+
+def state_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.state_flow_matrix(_delivery_fact(t), t.customers)
+
+
+def seller_late_rate(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.seller_late_rate(t.market_orders, t.order_items)
+
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.seller_scorecard(_sales_fact(t), _delivery_fact(t))
+
+
+def delivery_time_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.delivery_time_quantiles_by_state(t.market_orders, t.customers)
+
+
+def distance_band_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.distance_band_delivery(_delivery_fact(tables(spark, folder)))
+
+
+def estimate_calibration_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.estimate_calibration_by_state_month(t.market_orders, t.customers)
+
+
+def seller_geo_reach(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.seller_geo_reach(_delivery_fact(t), t.customers)
+
+
+def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.open_order_backlog(t.market_orders, t.order_items, AS_OF)
+
+
+def seller_overdue_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.seller_overdue_ranking(delivery.delivery_alerts(t.market_orders, t.order_items, AS_OF))
+
+
+def purchase_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.purchase_hour_heatmap(tables(spark, folder).market_orders)
+
+
+# -- seller, category and buyer reports ------------------------------------
+
+
+def seller_churn(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.seller_churn(t.market_orders, t.order_items)
+
+
+def new_sellers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.new_sellers_by_month(t.market_orders, t.order_items)
+
+
+def category_pair_copurchase(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.category_pair_copurchase(t.order_items, t.products)
+
+
+def seller_category_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.seller_category_share(t.market_orders, t.order_items, t.products)
+
+
+def seller_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.seller_monthly_growth(_sales_fact(tables(spark, folder)))
+
+
+def top_sellers_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_sellers_by_state_month(_sales_fact(tables(spark, folder)))
+
+
+def category_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.category_monthly_sales(_sales_fact(tables(spark, folder)))
+
+
+def daily_gmv(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.daily_gmv(t.market_orders, t.order_items)
+
+
+def seller_mtd_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.seller_mtd_running_total(_sales_fact(tables(spark, folder)), AS_OF)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.customer_cohort_retention(t.market_orders, t.customers)
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.customer_rfm(t.market_orders, t.order_items, t.customers, AS_OF)
+
+
+def repeat_customer_share_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.repeat_customer_share_by_seller(t.market_orders, t.order_items, t.customers)
+
+
+def freight_ratio_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.freight_ratio_by_category(t.order_items, t.products)
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.basket_size_distribution(t.market_orders, t.order_items)
+
+
+# -- data quality -------------------------------------------------------------
+
+
+def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return quality.orders_without_items(t.market_orders, t.order_items)
+
+
+def orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return quality.orphan_order_items(t.market_orders, t.order_items)
+
+
+def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return quality.duplicate_row_report({name: t.read(name) for name in RAW_TABLES})
+
+
+def status_timestamp_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.status_timestamp_conflicts(tables(spark, folder).market_orders)
+
+
+def zip_city_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return geocode.zip_city_variants(tables(spark, folder).geolocation)
+
+
+def unknown_zip_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return quality.unknown_zip_report(t.customers, t.sellers, _centroids(t))
+
+
+def untranslated_categories(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return quality.untranslated_categories(t.products, t.category_translation)
+
+
+def geolocation_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    geo = tables(spark, folder).geolocation
+    return geocode.outliers(geocode.clean_geolocation(geo), geocode.chosen_centroids(geo), OUTLIER_KM)
+
+
+def invalid_state_codes(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return quality.invalid_state_codes(t.sellers, t.customers, t.geolocation)

@@ -1,5 +1,7 @@
 """Every dataset with reference SQL returns the same rows as DuckDB runs of it."""
 
+import os
+
 import pytest
 
 from sellerlens import datasets
@@ -14,10 +16,9 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name", ["seller_sales_summary", "delivery_fact", "delivery_alerts"])
+@pytest.mark.parametrize("name", names())
 def test_odd_tables_match_reference_sql(spark, name):
-    import os
-
+    """The small tables with nulls, copies and repeated keys."""
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     actual = getattr(datasets, name)(spark, odd)
     assert_same_rows(actual, duck(odd, query_sql(name)))
