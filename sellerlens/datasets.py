@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerlens.operators import geocode
-from sellerlens.plans import delivery, dimensions, quality, reports, sales
-from sellerlens.schemas import RAW_TABLES
+from sellerlens.plans import delivery, dimensions, quality, refresh, reports, sales
+from sellerlens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RAW_TABLES
+from sellerlens.sources.sinks import run_dir
 from sellerlens.sources.tables import RawTables
 
 AS_OF = dt.date(2018, 9, 3)
@@ -290,3 +291,57 @@ def geolocation_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def invalid_state_codes(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return quality.invalid_state_codes(t.sellers, t.customers, t.geolocation)
+
+
+# -- jobs that write -------------------------------------------------------------
+
+
+def raw_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.raw_table_load(spark, folder)
+
+
+def sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "sales_refresh")
+    return refresh.sales_refresh(spark, tables(spark, folder), out, AS_OF)
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "daily_refresh")
+    return refresh.daily_refresh(spark, tables(spark, folder), out, AS_OF, OPEN_FROM)
+
+
+def order_dedupe_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    path = run_dir(spark, "orders")
+    refresh.merge_orders(spark, path, tables(spark, folder).market_orders)
+    return refresh.merged_table(spark, path, ORDERS)
+
+
+def order_items_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    path = run_dir(spark, "order_items")
+    refresh.merge_items(spark, path, tables(spark, folder).order_items)
+    return refresh.merged_table(spark, path, ORDER_ITEMS)
+
+
+def customer_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    path = run_dir(spark, "customers")
+    refresh.merge_customers(spark, path, tables(spark, folder).customers)
+    return refresh.merged_table(spark, path, CUSTOMERS)
+
+
+CSV_EXPORT_COLUMNS = [
+    "order_id",
+    "refym",
+    "seller_id",
+    "seller_zip_code_prefix",
+    "customer_zip_code_prefix",
+    "price",
+    "freight_value",
+    "dlv_time",
+    "dlv_km",
+]
+
+
+def delivery_fact_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    fact = _delivery_fact(tables(spark, folder))
+    back = refresh.csv_round_trip(spark, fact, run_dir(spark, "delivery_fact_csv"))
+    return back.select(*CSV_EXPORT_COLUMNS)

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -77,16 +78,31 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
+# Stands in for a quoted empty text while parsing, so that it stays apart
+# from an unquoted empty field, which is null.
+_EMPTY_TEXT = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export back under a declared schema; malformed rows fail the read."""
-    return (
+    """Read a CSV export back under a declared schema; malformed rows fail the read.
+
+    An unquoted empty field is null; a quoted empty field is empty text.
+    """
+    df = (
         spark.read.schema(schema)
         .option("header", "true")
         .option("encoding", "UTF-8")
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_TEXT)
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("enforceSchema", "false")
         .csv(path)
     )
+    return df.withColumns(
+        {
+            f.name: F.when(F.col(f.name) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name))
+            for f in schema.fields
+            if isinstance(f.dataType, T.StringType)
+        }
+    )
