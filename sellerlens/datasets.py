@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerlens.operators import geocode
-from sellerlens.plans import delivery, dimensions, quality, refresh, reports, sales
+from sellerlens.plans import approx, delivery, dimensions, quality, refresh, reports, sales
 from sellerlens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RAW_TABLES
 from sellerlens.sources.sinks import run_dir
 from sellerlens.sources.tables import RawTables
@@ -25,6 +25,8 @@ OPEN_FROM = dt.date(2018, 8, 1)
 OPEN_FROM_AS_WRITTEN = dt.date(2018, 8, 10)
 # Cleaned points farther than this from their zip centroid are reported as outliers.
 OUTLIER_KM = 100.0
+# Robust centroids drop points farther than this from the running mean.
+ROBUST_KM = 50.0
 
 
 def tables(spark: SparkSession, folder: str) -> RawTables:
@@ -345,3 +347,28 @@ def delivery_fact_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     fact = _delivery_fact(tables(spark, folder))
     back = refresh.csv_round_trip(spark, fact, run_dir(spark, "delivery_fact_csv"))
     return back.select(*CSV_EXPORT_COLUMNS)
+
+
+# -- robust geography, sketches and samples ---------------------------------------
+
+
+def robust_zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    return geocode.robust_centroids(geocode.clean_geolocation(tables(spark, folder).geolocation), ROBUST_KM)
+
+
+def approx_distinct_customers_by_seller_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return approx.approx_distinct_customers_by_seller_month(t.market_orders, t.order_items, t.customers)
+
+
+def approx_delivery_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return approx.approx_delivery_time_quantiles(delivery.delivery_lead_times(t.market_orders, t.order_items))
+
+
+def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_sellers(tables(spark, folder).order_items)
+
+
+def sample_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.sample_orders_by_month(tables(spark, folder).market_orders)

@@ -117,3 +117,51 @@ def outliers(clean_geo: DataFrame, centroids: DataFrame, max_km: float) -> DataF
         .filter(F.col("km") > max_km)
         .select(ZIP, LAT, LNG, CITY, "km")
     )
+
+
+def robust_centroids(clean_geo: DataFrame, max_km: float = 50.0) -> DataFrame:
+    """Zip centroids that drop far-off points round by round until stable.
+
+    Each round measures every kept point against its zip's current mean and
+    drops those farther than ``max_km``; a zip stops when a round drops
+    nothing, or keeps its previous points when a round would drop them all.
+    Identical points are carried once with a weight, and only zips still
+    changing take part in the next round. Each round is checkpointed to the
+    shared folder, so lineage stays short however many rounds it takes; the
+    loop ends because every continuing round drops at least one point.
+    """
+    points = clean_geo.groupBy(ZIP, CITY, LAT, LNG).agg(F.count(F.lit(1)).alias("w"))
+    active = points.withColumn("kept", F.lit(True)).checkpoint(eager=True)
+    finished = []
+    while True:
+        kept = F.col("kept")
+        means = active.filter(kept).groupBy(ZIP).agg(
+            (F.sum(F.col(LAT) * F.col("w")) / F.sum("w")).alias("_lat"),
+            (F.sum(F.col(LNG) * F.col("w")) / F.sum("w")).alias("_lng"),
+        )
+        measured = active.join(means, ZIP).withColumn(
+            "_far", kept & (haversine_km(LAT, LNG, "_lat", "_lng") > max_km)
+        )
+        verdict = measured.groupBy(ZIP).agg(
+            F.sum(F.when(F.col("_far"), F.col("w")).otherwise(0)).alias("_dropping"),
+            F.sum(F.when(kept, F.col("w")).otherwise(0)).alias("_keeping"),
+        ).withColumn("_go_on", (F.col("_dropping") > 0) & (F.col("_dropping") < F.col("_keeping")))
+        step = measured.join(verdict.select(ZIP, "_go_on"), ZIP).select(
+            ZIP, CITY, LAT, LNG, "w",
+            (kept & ~(F.col("_far") & F.col("_go_on"))).alias("kept"),
+            "_go_on",
+        ).checkpoint(eager=True)
+        finished.append(step.filter(~F.col("_go_on")).drop("_go_on"))
+        active = step.filter(F.col("_go_on")).drop("_go_on")
+        if active.isEmpty():
+            break
+    done = finished[0]
+    for part in finished[1:]:
+        done = done.unionByName(part)
+    kept = F.col("kept")
+    return done.groupBy(ZIP, CITY).agg(
+        (F.sum(F.when(kept, F.col(LAT) * F.col("w"))) / F.sum(F.when(kept, F.col("w")))).alias(LAT),
+        (F.sum(F.when(kept, F.col(LNG) * F.col("w"))) / F.sum(F.when(kept, F.col("w")))).alias(LNG),
+        F.sum(F.when(kept, F.col("w")).otherwise(0)).alias("kept"),
+        F.sum(F.when(~kept, F.col("w")).otherwise(0)).alias("dropped"),
+    )
