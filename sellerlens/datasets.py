@@ -12,12 +12,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from sellerlens.operators import geocode
 from sellerlens.plans import approx, delivery, dimensions, quality, refresh, reports, sales
-from sellerlens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RAW_TABLES
+from sellerlens.schemas import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, RAW_TABLES
 from sellerlens.sources.sinks import run_dir
 from sellerlens.sources.tables import RawTables
+from sellerlens.streaming import jobs as streams
 
 AS_OF = dt.date(2018, 9, 3)
 OPEN_FROM = dt.date(2018, 8, 1)
@@ -372,3 +374,50 @@ def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return approx.sample_orders_by_month(tables(spark, folder).market_orders)
+
+
+# -- streams ----------------------------------------------------------------------------------
+
+
+def _ddl(schema: str) -> T.StructType:
+    return T.StructType.fromDDL(schema)
+
+
+def _stream_paths(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = run_dir(spark, label)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_order_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, "stream_order_ingest")
+    orders = streams.read_stream(spark, folder, ORDERS, "market_orders")
+    streams.run_to_end(streams.ingest_orders(orders, out, checkpoint))
+    schema = T.StructType([ORDERS[c] for c in streams.INGEST_COLUMNS])
+    return streams.read_output(spark, out, streams.INGEST_COLUMNS, schema)
+
+
+def stream_seller_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, "stream_seller_daily_sales")
+    items = streams.read_stream(spark, folder, ORDER_ITEMS, "order_items")
+    orders = tables(spark, folder).market_orders
+    streams.run_to_end(streams.seller_daily_sales(items, orders, out, checkpoint))
+    schema = "seller_id string, day date, items bigint, revenue decimal(22,2)"
+    return streams.read_output(spark, out, ["seller_id", "day", "items", "revenue"], _ddl(schema))
+
+
+def stream_delivery_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, "stream_delivery_alerts")
+    orders = streams.read_stream(spark, folder, ORDERS, "market_orders")
+    items = streams.read_stream(spark, folder, ORDER_ITEMS, "order_items")
+    streams.run_to_end(streams.delivery_alerts(orders, items, AS_OF, out, checkpoint))
+    schema = "order_id string, seller_id string, reason string, days_late int"
+    return streams.read_output(spark, out, ["order_id", "seller_id", "reason", "days_late"], _ddl(schema))
+
+
+def stream_zip_city_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, "stream_zip_city_counts")
+    geo = streams.read_stream(spark, folder, GEOLOCATION, "geolocation")
+    streams.run_to_end(streams.zip_city_counts(geo, out, checkpoint))
+    columns = ["geolocation_zip_code_prefix", "geolocation_city", "n"]
+    schema = "geolocation_zip_code_prefix string, geolocation_city string, n bigint"
+    return streams.read_output(spark, out, columns, _ddl(schema))
