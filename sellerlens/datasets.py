@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sellerlens.operators import geocode
-from sellerlens.plans import approx, delivery, dimensions, quality, refresh, reports, sales
+from sellerlens.plans import approx, delivery, dimensions, learning, quality, refresh, reports, sales
 from sellerlens.schemas import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, RAW_TABLES
 from sellerlens.sources.sinks import run_dir
 from sellerlens.sources.tables import RawTables
@@ -421,3 +421,37 @@ def stream_zip_city_counts(spark: SparkSession, folder: str) -> DataFrame:
     columns = ["geolocation_zip_code_prefix", "geolocation_city", "n"]
     schema = "geolocation_zip_code_prefix string, geolocation_city string, n bigint"
     return streams.read_output(spark, out, columns, _ddl(schema))
+
+
+# -- learned reports --------------------------------------------------------------------------
+
+
+def _order_features(t: RawTables) -> DataFrame:
+    return learning.order_features(t.market_orders, t.order_items, t.customers, t.sellers, _centroids(t))
+
+
+def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return learning.late_delivery_risk(_order_features(t), run_dir(spark, "late_delivery_model"))
+
+
+def delivery_days_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return learning.delivery_days_forecast(_order_features(t), run_dir(spark, "delivery_days_model"))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    rfm = reports.customer_rfm(t.market_orders, t.order_items, t.customers, AS_OF)
+    return learning.customer_segments(rfm, run_dir(spark, "segment_model"))
+
+
+def delivery_hub_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    destinations = learning.order_destinations(t.market_orders, t.customers, _centroids(t))
+    return learning.delivery_hub_clusters(destinations, run_dir(spark, "hub_model"))
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return learning.category_demand_forecast(t.market_orders, t.order_items, t.products, AS_OF)
