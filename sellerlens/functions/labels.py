@@ -49,7 +49,8 @@ CATEGORY_LABEL_OVERRIDES: dict[str, str] = {
 
 
 def _map(mapping: dict[str, str]) -> Column:
-    return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    """A map literal built from two array literals (folded to one constant)."""
+    return F.map_from_arrays(F.lit(list(mapping.keys())), F.lit(list(mapping.values())))
 
 
 def state_name(code: str | Column, default: str = UNKNOWN_STATE) -> Column:

@@ -78,15 +78,15 @@ def find_tables(spark: SparkSession, folder: str) -> dict[str, tuple[str, str]]:
 
 def conform(df: DataFrame, schema: T.StructType, name: str) -> DataFrame:
     """Select the declared columns by name and cast them to the declared types."""
-    present = {c.lower(): c for c in df.columns}
-    missing = [f.name for f in schema.fields if f.name.lower() not in present]
+    found = {f.name.lower(): f for f in df.schema.fields}
+    missing = [f.name for f in schema.fields if f.name.lower() not in found]
     if missing:
         raise TableLoadError(f"table {name}: missing declared column(s) {', '.join(missing)}")
     cols: list[Column] = []
     for field in schema.fields:
-        source = present[field.name.lower()]
-        c = F.col(f"`{source}`")
-        if df.schema[source].dataType != field.dataType:
+        source = found[field.name.lower()]
+        c = F.col(f"`{source.name}`")
+        if source.dataType != field.dataType:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
     return df.select(*cols)
@@ -145,6 +145,15 @@ class RawTables:
         return f"{self.folder}/{name}.{self.fmt}"
 
     def read(self, name: str) -> DataFrame:
+        """Table ``name`` under its declared schema.
+
+        Parquet is read with the declared schema handed to the reader, which
+        matches columns by name and skips inferring the schema from the file
+        footers; a column of another type fails the scan. ``raw_table_load``
+        is the validating load that also reports missing columns.
+        """
+        if self.fmt == "parquet":
+            return self.spark.read.schema(RAW_TABLES[name]).parquet(self.path(name))
         return read_raw(self.spark, self.path(name), name, self.fmt)
 
     def __getattr__(self, name: str) -> DataFrame:
