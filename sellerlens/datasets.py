@@ -455,3 +455,15 @@ def delivery_hub_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return learning.category_demand_forecast(t.market_orders, t.order_items, t.products, AS_OF)
+
+
+# -- further seller reports -------------------------------------------------------------------
+
+
+def seller_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reports.seller_alert_summary(delivery.delivery_alerts(t.market_orders, t.order_items, AS_OF))
+
+
+def seller_delivery_summary_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.seller_delivery_summary_by_category(_delivery_fact(tables(spark, folder)))

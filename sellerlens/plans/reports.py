@@ -493,3 +493,47 @@ def basket_size_distribution(orders: DataFrame, items: DataFrame) -> DataFrame:
         "basket_size", F.coalesce("_n", F.lit(0)).cast("int")
     )
     return per_order.groupBy("refym", "basket_size").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def seller_alert_summary(alerts: DataFrame) -> DataFrame:
+    """Per seller: alerted orders and the number of orders under each alert reason.
+
+    The reasons are fixed, so the pivot needs no pass to discover its columns.
+    """
+    from sellerlens.plans.delivery import ALERT_REASONS
+
+    rows = alerts.filter(F.col("seller_id").isNotNull())
+    per_reason = rows.groupBy("seller_id").pivot("reason", list(ALERT_REASONS)).agg(
+        F.count_distinct("order_id")
+    )
+    totals = rows.groupBy("seller_id").agg(
+        F.count_distinct("order_id").alias("alerted_orders"), F.max("days_late").alias("max_days_late")
+    )
+    return totals.join(per_reason, "seller_id").select(
+        "seller_id",
+        "alerted_orders",
+        "max_days_late",
+        *[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(r) for r in ALERT_REASONS],
+    )
+
+
+def seller_delivery_summary_by_category(fact: DataFrame) -> DataFrame:
+    """Monthly delivery performance per seller and product category.
+
+    Item-weighted like the seller delivery summary: every delivered item
+    counts once in the means. Rows without a seller are left out.
+    """
+    late = F.when(F.col("estimate_dif").isNotNull(), (F.col("estimate_dif") > 0).cast("double"))
+    return (
+        fact.filter(F.col("seller_id").isNotNull())
+        .groupBy("refym", "seller_id", "product_category_name")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.count_distinct("order_id").alias("orders"),
+            F.avg("carrier_dif").alias("carrier_dif"),
+            F.avg("reliabl_dif").alias("reliabl_dif"),
+            F.avg("dlv_time").alias("dlv_time"),
+            F.avg(late).alias("late_share"),
+            F.avg("dlv_km").alias("mean_km"),
+        )
+    )
