@@ -70,11 +70,18 @@ def with_location(
     """Add ``{prefix}_lat`` and ``{prefix}_lng`` of the centroid of ``zip_column``.
 
     Zips match as exact text; an unknown zip gives nulls. ``centroids`` holds
-    one row per zip, so the join never multiplies rows.
+    one row per zip, so the join never multiplies rows. The centroid side is
+    the same subplan whatever the role, so when a fact is joined to it twice
+    (buyer and seller) Spark computes and ships it once and reuses it.
     """
     loc = centroids.select(
-        F.col("geolocation_zip_code_prefix").alias(zip_column),
-        F.col("geolocation_lat").alias(f"{prefix}_lat"),
-        F.col("geolocation_lng").alias(f"{prefix}_lng"),
+        F.col("geolocation_zip_code_prefix").alias("_loc_zip"),
+        F.col("geolocation_lat").alias("_loc_lat"),
+        F.col("geolocation_lng").alias("_loc_lng"),
+    )
+    joined = df.join(loc, F.col(zip_column) == F.col("_loc_zip"), "left")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        F.col("_loc_lat").alias(f"{prefix}_lat"),
+        F.col("_loc_lng").alias(f"{prefix}_lng"),
     )
-    return df.join(loc, zip_column, "left")
