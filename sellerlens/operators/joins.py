@@ -24,14 +24,15 @@ ITEM_COLUMNS = [
 ]
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, already_unique: bool = False) -> DataFrame:
     """Drop identical repeated rows.
 
     Implemented as a hash aggregate over all columns with a map-side partial
     step, so a row copied many times collapses before the shuffle instead of
-    landing whole on one task.
+    landing whole on one task. ``already_unique`` skips the shuffle for input
+    that was deduplicated before (a staged or merged table).
     """
-    return df.distinct()
+    return df if already_unique else df.distinct()
 
 
 def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -77,10 +77,10 @@ def lead_time_columns() -> dict:
     return {name: day_diff(later, earlier) for name, (later, earlier) in LEAD_TIMES.items()}
 
 
-def delivered_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+def delivered_lines(orders: DataFrame, items: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Order lines of orders whose status is exactly ``delivered``, copies removed."""
-    delivered = distinct_rows(orders.filter(F.col("order_status") == "delivered"))
-    return order_lines(delivered, distinct_rows(items))
+    delivered = distinct_rows(orders.filter(F.col("order_status") == "delivered"), deduplicated)
+    return order_lines(delivered, distinct_rows(items, deduplicated))
 
 
 def delivery_lead_times(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -127,13 +127,15 @@ def delivery_fact(
     products: DataFrame,
     customers: DataFrame,
     centroids: DataFrame,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """The delivery fact: one row per item of delivered orders.
 
     ``products`` is the product dimension and ``centroids`` holds one row per
     zip prefix. An order without items keeps one row of null item columns.
+    ``deduplicated`` says the orders, items and buyers hold no copies already.
     """
-    lines = delivered_lines(orders, items)
+    lines = delivered_lines(orders, items, deduplicated)
     lines = lines.withColumns(
         {
             "pur_year": year_text("order_purchase_timestamp"),
@@ -145,7 +147,9 @@ def delivery_fact(
     fact = with_product(fact, products)
     fact = with_customer(
         fact,
-        distinct_rows(customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix")),
+        distinct_rows(
+            customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix"), deduplicated
+        ),
         ["customer_unique_id", "customer_zip_code_prefix"],
     )
     fact = with_location(fact, centroids, "customer_zip_code_prefix", "cust")
@@ -185,7 +189,9 @@ def seller_delivery_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def open_order_lines(orders: DataFrame, items: DataFrame, as_of: dt.date) -> DataFrame:
+def open_order_lines(
+    orders: DataFrame, items: DataFrame, as_of: dt.date, deduplicated: bool = False
+) -> DataFrame:
     """Lines of orders purchased by ``as_of`` and not canceled or unavailable.
 
     Handover and delivery dated after ``as_of`` are treated as not having
@@ -195,15 +201,17 @@ def open_order_lines(orders: DataFrame, items: DataFrame, as_of: dt.date) -> Dat
     live = orders.filter(F.col("order_purchase_timestamp") < end).filter(
         ~F.col("order_status").isin("canceled", "unavailable")
     )
-    live = distinct_rows(live)
+    live = distinct_rows(live, deduplicated)
     seen = {
         c: F.when(F.col(c) < end, F.col(c))
         for c in ("order_delivered_carrier_date", "order_delivered_customer_date")
     }
-    return order_lines(live, distinct_rows(items)).withColumns(seen)
+    return order_lines(live, distinct_rows(items, deduplicated)).withColumns(seen)
 
 
-def delivery_alerts(orders: DataFrame, items: DataFrame, as_of: dt.date) -> DataFrame:
+def delivery_alerts(
+    orders: DataFrame, items: DataFrame, as_of: dt.date, deduplicated: bool = False
+) -> DataFrame:
     """Late or overdue handovers and deliveries as of ``as_of``.
 
     One row per (order, seller, reason) with the largest positive day count
@@ -225,7 +233,7 @@ def delivery_alerts(orders: DataFrame, items: DataFrame, as_of: dt.date) -> Data
     reasons = F.array(
         *[F.struct(F.lit(r).alias("reason"), days[r].alias("days_late")) for r in ALERT_REASONS]
     )
-    lines = open_order_lines(orders, items, as_of)
+    lines = open_order_lines(orders, items, as_of, deduplicated)
     exploded = lines.select("order_id", "seller_id", F.inline(reasons)).filter(F.col("days_late") > 0)
     return exploded.groupBy("order_id", "seller_id", "reason").agg(
         F.max("days_late").alias("days_late")

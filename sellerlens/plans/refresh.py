@@ -37,13 +37,39 @@ def _report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), REPORT_SCHEMA)
 
 
+def stage_raw_tables(spark: SparkSession, t: RawTables, out: str) -> dict[str, DataFrame]:
+    """Write orders, items and buyers once without copies, for all datasets of a run.
+
+    Each dataset of the run then reads the staged tables and skips its own
+    deduplication, so the raw tables are scanned and deduplicated once.
+    Orders are sorted by purchase time within each file, so the Parquet
+    row-group statistics let the pushed date filters of the sales fact and
+    the alerts skip row groups outside their period.
+    """
+    staged = {}
+    order_by = {"market_orders": "order_purchase_timestamp", "order_items": None, "customers": None}
+    for name, sort_column in order_by.items():
+        rows = t.read(name).distinct()
+        if sort_column:
+            rows = rows.sortWithinPartitions(sort_column)
+        write_parquet(rows, f"{out}/{name}")
+        staged[name] = spark.read.schema(RAW_TABLES[name]).parquet(f"{out}/{name}")
+    return staged
+
+
 def write_sales_datasets(
-    spark: SparkSession, t: RawTables, out: str, as_of: dt.date, open_from: dt.date | None = None
+    spark: SparkSession,
+    t: RawTables,
+    out: str,
+    as_of: dt.date,
+    open_from: dt.date | None = None,
+    staged: dict[str, DataFrame] | None = None,
 ) -> dict[str, int]:
     """Write the product dimension, sales fact and seller sales summary under ``out``.
 
     The fact and the summary are partitioned by ``refym``. Returns the row
-    count of each written dataset, read from the written files.
+    count of each written dataset, read from the written files. ``staged``
+    holds orders, items and buyers already free of copies.
     """
     open_from = open_from or sales.default_open_from(as_of)
     sales.check_period(open_from, as_of)
@@ -54,7 +80,11 @@ def write_sales_datasets(
     dim = _written(spark, f"{out}/product_dim", dim)
     counts["product_dim"] = dim.count()
 
-    fact = sales.sales_fact(t.market_orders, t.order_items, t.sellers, dim, t.customers, open_from, as_of)
+    raw = staged or {n: t.read(n) for n in ("market_orders", "order_items", "customers")}
+    fact = sales.sales_fact(
+        raw["market_orders"], raw["order_items"], t.sellers, dim, raw["customers"],
+        open_from, as_of, deduplicated=staged is not None,
+    )
     write_parquet(fact, f"{out}/sales_fact", partition_by=["refym"])
     fact = _written(spark, f"{out}/sales_fact", fact)
     counts["sales_fact"] = fact.count()
@@ -77,11 +107,13 @@ def daily_refresh(
 ) -> DataFrame:
     """Every reporting dataset for one ``as_of``, in dependency order.
 
-    Sales first; then geocode cleaning, centroids from the written cleaned
-    points, the delivery fact from the written centroids and product
-    dimension, its summary from the written fact, and the delivery alerts.
+    Orders, items and buyers are staged once without copies; then sales;
+    then geocode cleaning, centroids from the written cleaned points, the
+    delivery fact from the written centroids and product dimension, its
+    summary from the written fact, and the delivery alerts.
     """
-    counts = write_sales_datasets(spark, t, out, as_of, open_from)
+    staged = stage_raw_tables(spark, t, f"{out}/_staged")
+    counts = write_sales_datasets(spark, t, out, as_of, open_from, staged)
     dim = spark.read.parquet(f"{out}/product_dim")
 
     clean = geocode.clean_geolocation(t.geolocation)
@@ -94,7 +126,10 @@ def daily_refresh(
     centroids = _written(spark, f"{out}/zip_centroids", centroids)
     counts["zip_centroids"] = centroids.count()
 
-    fact = delivery.delivery_fact(t.market_orders, t.order_items, t.sellers, dim, t.customers, centroids)
+    fact = delivery.delivery_fact(
+        staged["market_orders"], staged["order_items"], t.sellers, dim, staged["customers"], centroids,
+        deduplicated=True,
+    )
     write_parquet(fact, f"{out}/delivery_fact", partition_by=["refym"])
     fact = _written(spark, f"{out}/delivery_fact", fact)
     counts["delivery_fact"] = fact.count()
@@ -103,7 +138,7 @@ def daily_refresh(
     write_parquet(summary, f"{out}/seller_delivery_summary", partition_by=["refym"])
     counts["seller_delivery_summary"] = _written(spark, f"{out}/seller_delivery_summary", summary).count()
 
-    alerts = delivery.delivery_alerts(t.market_orders, t.order_items, as_of)
+    alerts = delivery.delivery_alerts(staged["market_orders"], staged["order_items"], as_of, deduplicated=True)
     write_parquet(alerts, f"{out}/delivery_alerts")
     counts["delivery_alerts"] = _written(spark, f"{out}/delivery_alerts", alerts).count()
     return _report(spark, counts)

@@ -88,11 +88,13 @@ def sales_fact(
     customers: DataFrame,
     open_from: dt.date,
     as_of: dt.date,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """The sales fact: one row per order item of the kept orders.
 
     ``products`` is the product dimension (both category names). Identical
     input copies count once; an order without items keeps one row of nulls.
+    ``deduplicated`` says the orders, items and buyers hold no copies already.
     """
     check_period(open_from, as_of)
     keep, is_open = period_flags(open_from, as_of)
@@ -100,9 +102,9 @@ def sales_fact(
     # The redundant upper bound reaches the Parquet scan as a pushed filter.
     kept = orders.filter(F.col("order_purchase_timestamp") < end).filter(keep)
     kept = distinct_rows(
-        kept.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
+        kept.select("order_id", "customer_id", "order_status", "order_purchase_timestamp"), deduplicated
     ).withColumn("_open", is_open)
-    lines = order_lines(kept, distinct_rows(items))
+    lines = order_lines(kept, distinct_rows(items, deduplicated))
     zero = F.lit(0).cast("decimal(12,2)")
     lines = lines.withColumns(
         {
@@ -114,7 +116,8 @@ def sales_fact(
     )
     fact = with_seller(lines, sellers, ["seller_city", "seller_state"])
     fact = with_product(fact, products)
-    fact = with_customer(fact, distinct_rows(customers.select("customer_id", "customer_unique_id")), ["customer_unique_id"])
+    people = distinct_rows(customers.select("customer_id", "customer_unique_id"), deduplicated)
+    fact = with_customer(fact, people, ["customer_unique_id"])
     fact = fact.withColumns(calendar_parts("order_purchase_timestamp")).withColumn(
         "price2", F.col("price") + F.col("freight_value")
     )
