@@ -14,12 +14,18 @@ a rerun draws the same rows.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The per-task summariser is shipped to executors by value, so they run it
+# whether or not this package is installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY_SCHEMA = "value string, n long, is_total boolean"
 
 
