@@ -45,34 +45,34 @@ def upsert(
 
     ``batch`` must carry ``partition_col``. Rows of the table whose key is in
     ``batch`` or in ``drop_keys`` are removed from the touched partitions
-    before the batch's rows are added; a partition left empty is rewritten
-    empty, i.e. removed. Identical copies within the batch count once.
+    before the batch's rows are added; a partition left empty is removed.
+    Identical copies within the batch count once.
+
+    The touched partition values are listed on the driver -- at most one per
+    partition of the table, a short list by design -- so the read of the
+    existing rows is pruned to those partitions before any data is scanned.
     """
     shared_dir(spark)
-    batch = batch.distinct()
     columns = [c for c in batch.columns if c != partition_col] + [partition_col]
-    batch = batch.select(*columns)
+    batch = batch.select(*columns).distinct()
     existing = read_table(spark, path, batch.schema)
     if existing is None:
-        merged = batch
-        touched = None
-    else:
-        gone = batch.select(*key)
-        if drop_keys is not None:
-            gone = gone.unionByName(drop_keys.select(*key))
-        touched = batch.select(partition_col)
-        if drop_keys is not None and partition_col in drop_keys.columns:
-            touched = touched.unionByName(drop_keys.select(partition_col))
-        touched = touched.distinct()
-        current = existing.join(touched, partition_col, "left_semi")
-        kept = current.join(gone.distinct(), key, "left_anti")
-        merged = kept.unionByName(batch.select(*existing.columns))
-    merged = merged.select(*columns).checkpoint(eager=True)
-    if existing is None:
-        merged.write.partitionBy(partition_col).mode("errorifexists").parquet(path)
+        batch.write.partitionBy(partition_col).mode("errorifexists").parquet(path)
+        return
+    touched_rows = batch.select(partition_col)
+    gone = batch.select(*key)
+    if drop_keys is not None:
+        gone = gone.unionByName(drop_keys.select(*key))
+        if partition_col in drop_keys.columns:
+            touched_rows = touched_rows.unionByName(drop_keys.select(partition_col))
+    touched = sorted({row[0] for row in touched_rows.distinct().collect()}, key=str)
+    if not touched:
         return
-    emptied = touched.join(merged.select(partition_col).distinct(), partition_col, "left_anti")
-    if emptied.isEmpty():
+    current = existing.filter(F.col(partition_col).isin(touched))
+    kept = current.join(gone.distinct(), key, "left_anti")
+    merged = kept.unionByName(batch).checkpoint(eager=True)
+    written = {row[0] for row in merged.select(partition_col).distinct().collect()}
+    if written == set(touched):
         (
             merged.write.partitionBy(partition_col)
             .option("partitionOverwriteMode", "dynamic")
@@ -82,7 +82,7 @@ def upsert(
         return
     # A partition the merge empties is invisible to a dynamic overwrite, so in
     # that (rare) case the whole table is rewritten from a checkpointed copy.
-    whole = existing.join(gone.distinct(), key, "left_anti").unionByName(batch.select(*existing.columns))
+    whole = existing.join(gone.distinct(), key, "left_anti").unionByName(batch)
     whole = whole.select(*columns).checkpoint(eager=True)
     (
         whole.write.partitionBy(partition_col)
