@@ -6,6 +6,8 @@ from sellerlens.sources.tables import (
     TableLoadError,
     conform,
     find_tables,
+    load_tables,
+    read_csv_table,
     read_raw,
     table_name,
 )
@@ -15,6 +17,8 @@ __all__ = [
     "TableLoadError",
     "conform",
     "find_tables",
+    "load_tables",
+    "read_csv_table",
     "read_csv",
     "read_raw",
     "run_dir",

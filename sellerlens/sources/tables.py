@@ -166,3 +166,38 @@ class RawTables:
         for name in names or RAW_TABLES:
             self.read(name).createOrReplaceTempView(name)
 
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A CSV table with a header row.
+
+    With a schema, columns are matched by header name and cast (zip prefixes
+    stay text). Without one, types are inferred, which costs an extra pass
+    over the file and turns ``01037`` into the number 1037.
+    """
+    if schema is not None:
+        return read_raw(spark, path, table_name(path), "csv", schema)
+    df = spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    return df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
+
+
+def load_tables(spark: SparkSession, folder: str, register: bool = False) -> dict[str, DataFrame]:
+    """Every table file found under ``folder``, by table name.
+
+    Raw marketplace tables get their declared schema; any other table is read
+    as found (Parquet schema, or inferred CSV types). With ``register`` each
+    table also becomes a temporary view of its name.
+    """
+    tables: dict[str, DataFrame] = {}
+    for name, (path, fmt) in find_tables(spark, folder).items():
+        schema = RAW_TABLES.get(name)
+        if fmt == "csv":
+            df = read_csv_table(spark, path, schema)
+        elif schema is not None:
+            df = read_raw(spark, path, name, fmt, schema)
+        else:
+            df = spark.read.parquet(path)
+        if register:
+            df.createOrReplaceTempView(name)
+        tables[name] = df
+    return tables
