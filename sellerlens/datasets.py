@@ -23,8 +23,8 @@ from sellerlens.streaming import jobs as streams
 
 AS_OF = dt.date(2018, 9, 3)
 OPEN_FROM = dt.date(2018, 8, 1)
-# The boundary as first written in the original job: the tenth of the open month.
-OPEN_FROM_AS_WRITTEN = dt.date(2018, 8, 10)
+# A later open-period start, the tenth of the month, for reports cut that way.
+OPEN_FROM_TENTH = dt.date(2018, 8, 10)
 # Cleaned points farther than this from their zip centroid are reported as outliers.
 OUTLIER_KM = 100.0
 # Robust centroids drop points farther than this from the running mean.
@@ -66,8 +66,8 @@ def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     return _sales_fact(tables(spark, folder))
 
 
-def sales_fact_as_written_boundary(spark: SparkSession, folder: str) -> DataFrame:
-    return _sales_fact(tables(spark, folder), OPEN_FROM_AS_WRITTEN, AS_OF)
+def sales_fact_tenth_boundary(spark: SparkSession, folder: str) -> DataFrame:
+    return _sales_fact(tables(spark, folder), OPEN_FROM_TENTH, AS_OF)
 
 
 def seller_sales_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,11 +142,11 @@ def robust_centroids(clean_geo: DataFrame, max_km: float = 50.0) -> DataFrame:
         measured = active.join(means, ZIP).withColumn(
             "_far", kept & (haversine_km(LAT, LNG, "_lat", "_lng") > max_km)
         )
-        verdict = measured.groupBy(ZIP).agg(
+        decision = measured.groupBy(ZIP).agg(
             F.sum(F.when(F.col("_far"), F.col("w")).otherwise(0)).alias("_dropping"),
             F.sum(F.when(kept, F.col("w")).otherwise(0)).alias("_keeping"),
         ).withColumn("_go_on", (F.col("_dropping") > 0) & (F.col("_dropping") < F.col("_keeping")))
-        step = measured.join(verdict.select(ZIP, "_go_on"), ZIP).select(
+        step = measured.join(decision.select(ZIP, "_go_on"), ZIP).select(
             ZIP, CITY, LAT, LNG, "w",
             (kept & ~(F.col("_far") & F.col("_go_on"))).alias("kept"),
             "_go_on",

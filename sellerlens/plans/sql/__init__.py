@@ -1,4 +1,4 @@
-"""Reference SQL for the datasets, written for DuckDB over the raw tables.
+"""SQL twins of the datasets, written for DuckDB over the raw tables.
 
 Each file is named after the dataset it computes and reads the raw tables as
 views named after them. The test suite runs these statements with DuckDB and
@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Datasets that have reference SQL."""
+    """Datasets that have an SQL twin."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__name__).iterdir()
@@ -20,5 +20,5 @@ def names() -> list[str]:
 
 
 def query_sql(name: str) -> str:
-    """The reference SQL text of dataset ``name``."""
+    """The SQL twin of dataset ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -139,11 +139,11 @@ def test_load_tables_names_and_schemas(spark, scratch_dir):
 
     folder = f"{scratch_dir}/mixed/sub"
     os.makedirs(folder)
-    with open(f"{folder}/olist_sellers_dataset.csv", "w") as fh:
+    with open(f"{folder}/shop_sellers_dataset.csv", "w") as fh:
         fh.write("seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01037,x,SP\n")
     with open(f"{folder}/notes.csv", "w") as fh:
         fh.write("a,b\n1,01037\n")
     tables = load_tables(spark, f"{scratch_dir}/mixed", register=True)
-    assert set(tables) == {"olist_sellers", "notes"}
+    assert set(tables) == {"shop_sellers", "notes"}
     assert tables["notes"].first().b == 1037  # inferred types drop the leading zero
     assert spark.table("notes").count() == 1

@@ -1,4 +1,4 @@
-"""Every dataset with reference SQL returns the same rows as DuckDB runs of it."""
+"""Every dataset with an SQL twin returns the same rows as DuckDB runs of the twin."""
 
 import os
 
@@ -14,14 +14,14 @@ JOBS = [name for name in names() if hasattr(datasets, name)]
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql_twin(spark, sf001, name):
     actual = getattr(datasets, name)(spark, sf001)
     expected = duck(sf001, query_sql(name))
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_odd_tables_match_reference_sql(spark, name):
+def test_odd_tables_match_sql_twin(spark, name):
     """The small tables with nulls, copies and repeated keys."""
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     actual = getattr(datasets, name)(spark, odd)

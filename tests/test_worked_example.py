@@ -77,7 +77,7 @@ def test_sales_fact_rows(spark, folder):
     assert fact[("o5", None)].price == 0 and fact[("o8", None)].price is None
     assert fact[("o4", 1)].product_category_name_english is None
     assert fact[("o6", 1)].pur_time == "23:59:59" and fact[("o6", 1)].refym == "201809"
-    late = datasets.sales_fact_as_written_boundary(spark, folder).collect()
+    late = datasets.sales_fact_tenth_boundary(spark, folder).collect()
     assert sorted(r.order_id for r in late) == ["o1", "o1", "o2", "o5", "o6", "o8"]
 
 
