@@ -51,8 +51,14 @@ def write_parquet(
     """Write ``df`` as Parquet.
 
     ``dynamic=True`` replaces only the partitions present in ``df`` and keeps
-    the others; otherwise ``overwrite`` replaces the whole dataset.
+    the others; otherwise ``overwrite`` replaces the whole dataset. A
+    partitioned write is rebalanced on the partition columns first, so each
+    output partition gets a few files of adaptive-execution target size
+    (a large month is split across tasks, small ones are merged) instead of
+    one small file per task and partition.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
