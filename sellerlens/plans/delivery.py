@@ -135,7 +135,18 @@ def delivery_fact(
     zip prefix. An order without items keeps one row of null item columns.
     ``deduplicated`` says the orders, items and buyers hold no copies already.
     """
-    lines = delivered_lines(orders, items, deduplicated)
+    delivered = distinct_rows(orders.filter(F.col("order_status") == "delivered"), deduplicated)
+    # Buyer attributes and the buyer's centroid depend only on the order, so
+    # they are joined at order grain, before the fan-out to items.
+    delivered = with_customer(
+        delivered,
+        distinct_rows(
+            customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix"), deduplicated
+        ),
+        ["customer_unique_id", "customer_zip_code_prefix"],
+    )
+    delivered = with_location(delivered, centroids, "customer_zip_code_prefix", "cust")
+    lines = order_lines(delivered, distinct_rows(items, deduplicated))
     lines = lines.withColumns(
         {
             "pur_year": year_text("order_purchase_timestamp"),
@@ -145,14 +156,6 @@ def delivery_fact(
     ).withColumns({c: as_date(c) for c in [*ORDER_DATES, "shipping_limit_date"]})
     fact = with_seller(lines, sellers, ["seller_city", "seller_state", "seller_zip_code_prefix"])
     fact = with_product(fact, products)
-    fact = with_customer(
-        fact,
-        distinct_rows(
-            customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix"), deduplicated
-        ),
-        ["customer_unique_id", "customer_zip_code_prefix"],
-    )
-    fact = with_location(fact, centroids, "customer_zip_code_prefix", "cust")
     fact = with_location(fact, centroids, "seller_zip_code_prefix", "seller")
     fact = fact.withColumns(
         {

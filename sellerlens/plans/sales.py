@@ -104,6 +104,10 @@ def sales_fact(
     kept = distinct_rows(
         kept.select("order_id", "customer_id", "order_status", "order_purchase_timestamp"), deduplicated
     ).withColumn("_open", is_open)
+    # The buyer depends only on the order: join it before fanning out to items,
+    # so a buyer table too large to broadcast is shuffled against orders, not items.
+    people = distinct_rows(customers.select("customer_id", "customer_unique_id"), deduplicated)
+    kept = with_customer(kept, people, ["customer_unique_id"])
     lines = order_lines(kept, distinct_rows(items, deduplicated))
     zero = F.lit(0).cast("decimal(12,2)")
     lines = lines.withColumns(
@@ -116,8 +120,6 @@ def sales_fact(
     )
     fact = with_seller(lines, sellers, ["seller_city", "seller_state"])
     fact = with_product(fact, products)
-    people = distinct_rows(customers.select("customer_id", "customer_unique_id"), deduplicated)
-    fact = with_customer(fact, people, ["customer_unique_id"])
     fact = fact.withColumns(calendar_parts("order_purchase_timestamp")).withColumn(
         "price2", F.col("price") + F.col("freight_value")
     )
