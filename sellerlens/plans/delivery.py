@@ -72,6 +72,9 @@ DELIVERY_FACT_COLUMNS = [
 
 ALERT_REASONS = ("late_handover", "handover_overdue", "late_delivery", "delivery_overdue")
 
+# Orders in these statuses are closed: they raise no alert and wait in no backlog.
+EXCLUDED_STATUSES = ("canceled", "unavailable")
+
 
 def lead_time_columns() -> dict:
     return {name: day_diff(later, earlier) for name, (later, earlier) in LEAD_TIMES.items()}
@@ -202,7 +205,7 @@ def open_order_lines(
     """
     end = ntz(as_of + dt.timedelta(days=1))
     live = orders.filter(F.col("order_purchase_timestamp") < end).filter(
-        ~F.col("order_status").isin("canceled", "unavailable")
+        ~F.col("order_status").isin(*EXCLUDED_STATUSES)
     )
     live = distinct_rows(live, deduplicated)
     seen = {

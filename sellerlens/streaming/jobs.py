@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sellerlens.functions.calendar import as_date, month_key
+from sellerlens.functions.calendar import as_date, month_key, ntz
 from sellerlens.operators import geocode
 from sellerlens.plans import delivery
 from sellerlens.schemas import ORDER_ITEMS, ORDERS
@@ -128,7 +128,13 @@ def delivery_alerts(
     order's alert rows in the table, so a growing delay updates its row
     instead of adding one.
     """
-    order_rows = orders.select(
+    # Orders that can never alert (placed after as_of, canceled, unavailable)
+    # keep no state.
+    alertable = orders.filter(
+        (F.col("order_purchase_timestamp") < ntz(as_of + dt.timedelta(days=1)))
+        & ~F.col("order_status").isin(*delivery.EXCLUDED_STATUSES)
+    )
+    order_rows = alertable.select(
         "order_id",
         F.struct(*[F.col(f.name) for f in _ORDER_STRUCT.fields]).alias("o"),
         F.lit(None).cast(_ITEM_STRUCT).alias("i"),
