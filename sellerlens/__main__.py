@@ -1,6 +1,6 @@
 """Command line: run a refresh job for one day.
 
-    spark-submit --py-files sellerlens.zip -m sellerlens daily \\
+    python -m sellerlens daily \\
         --input /data/raw --output /data/reports/2018-09-03 --as-of 2018-09-03
 
 ``daily`` writes every reporting dataset; ``sales`` writes the product

@@ -25,7 +25,7 @@ from sellerlens.functions.calendar import (
 from sellerlens.operators.joins import distinct_rows
 from sellerlens.operators.ranking import global_dense_rank, lower_quantile, top_n_per_group
 
-EXCLUDED_STATUSES = ("canceled", "unavailable")
+from sellerlens.plans.delivery import ALERT_REASONS, EXCLUDED_STATUSES
 
 
 def _delivered_with_date(orders: DataFrame) -> DataFrame:
@@ -500,8 +500,6 @@ def seller_alert_summary(alerts: DataFrame) -> DataFrame:
 
     The reasons are fixed, so the pivot needs no pass to discover its columns.
     """
-    from sellerlens.plans.delivery import ALERT_REASONS
-
     rows = alerts.filter(F.col("seller_id").isNotNull())
     per_reason = rows.groupBy("seller_id").pivot("reason", list(ALERT_REASONS)).agg(
         F.count_distinct("order_id")
