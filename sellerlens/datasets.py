@@ -390,7 +390,7 @@ def _stream_paths(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def stream_order_ingest(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _stream_paths(spark, "stream_order_ingest")
-    orders = streams.read_stream(spark, folder, ORDERS, "market_orders")
+    orders = streams.table_stream(spark, folder, "market_orders", ORDERS)
     streams.run_to_end(streams.ingest_orders(orders, out, checkpoint))
     schema = T.StructType([ORDERS[c] for c in streams.INGEST_COLUMNS])
     return streams.read_output(spark, out, streams.INGEST_COLUMNS, schema)
@@ -398,7 +398,7 @@ def stream_order_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_seller_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _stream_paths(spark, "stream_seller_daily_sales")
-    items = streams.read_stream(spark, folder, ORDER_ITEMS, "order_items")
+    items = streams.table_stream(spark, folder, "order_items", ORDER_ITEMS)
     orders = tables(spark, folder).market_orders
     streams.run_to_end(streams.seller_daily_sales(items, orders, out, checkpoint))
     schema = "seller_id string, day date, items bigint, revenue decimal(22,2)"
@@ -407,8 +407,8 @@ def stream_seller_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_delivery_alerts(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _stream_paths(spark, "stream_delivery_alerts")
-    orders = streams.read_stream(spark, folder, ORDERS, "market_orders")
-    items = streams.read_stream(spark, folder, ORDER_ITEMS, "order_items")
+    orders = streams.table_stream(spark, folder, "market_orders", ORDERS)
+    items = streams.table_stream(spark, folder, "order_items", ORDER_ITEMS)
     streams.run_to_end(streams.delivery_alerts(orders, items, AS_OF, out, checkpoint))
     schema = "order_id string, seller_id string, reason string, days_late int"
     return streams.read_output(spark, out, ["order_id", "seller_id", "reason", "days_late"], _ddl(schema))
@@ -416,7 +416,7 @@ def stream_delivery_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_zip_city_counts(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _stream_paths(spark, "stream_zip_city_counts")
-    geo = streams.read_stream(spark, folder, GEOLOCATION, "geolocation")
+    geo = streams.table_stream(spark, folder, "geolocation", GEOLOCATION)
     streams.run_to_end(streams.zip_city_counts(geo, out, checkpoint))
     columns = ["geolocation_zip_code_prefix", "geolocation_city", "n"]
     schema = "geolocation_zip_code_prefix string, geolocation_city string, n bigint"

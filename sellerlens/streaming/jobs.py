@@ -23,6 +23,7 @@ from sellerlens.functions.calendar import as_date, month_key, ntz
 from sellerlens.operators import geocode
 from sellerlens.plans import delivery
 from sellerlens.schemas import ORDER_ITEMS, ORDERS
+from sellerlens.sources.tables import find_tables
 from sellerlens.sources.upsert import read_table, upsert
 
 # Rows may arrive this long after their purchase time and still be taken in.
@@ -39,22 +40,44 @@ INGEST_COLUMNS = [
 
 
 def read_stream(
-    spark: SparkSession, source: str, schema: T.StructType, name: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    file_name: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """A file stream of Parquet files under ``source``.
 
-    ``name`` restricts the stream to files called ``{name}.parquet`` in a
-    folder shared with other tables; without it every Parquet file in
-    ``source`` belongs to the stream.
+    ``file_name`` restricts the stream to files of that name in a folder
+    shared with other tables; without it every Parquet file in ``source``
+    belongs to the stream.
     """
     reader = spark.readStream.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    if file_name:
+        reader = reader.option("pathGlobFilter", file_name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """A file stream of raw table ``name`` kept under ``folder``.
+
+    The table is either a single file among other tables (the stream then
+    watches its folder for files of that name) or a folder of part files (the
+    stream watches that folder).
+    """
+    found = find_tables(spark, folder).get(name)
+    if found is None:
+        raise FileNotFoundError(f"no table {name} under {folder}")
+    location = found[0]
+    files = spark.read.format("binaryFile").load(location).inputFiles()
+    if list(files) == [location]:
+        parent, leaf = location.rstrip("/").rsplit("/", 1)
+        return read_stream(spark, parent, schema, file_name=leaf)
+    return read_stream(spark, location, schema)
+
+
 def _start(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
