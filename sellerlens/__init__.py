@@ -14,6 +14,10 @@ Subpackages:
   enrichment joins, geocode cleaning, exact quantiles, sketches).
 * ``plans``     -- the datasets and reports, one function per dataset.
 * ``streaming`` -- Structured Streaming versions of the incremental jobs.
+* ``datasets``  -- one ``(spark, folder)`` job per dataset with default run dates.
+* ``session``   -- the session settings the jobs are designed for.
+
+``python -m sellerlens daily|sales`` runs a refresh from the command line.
 """
 
 __version__ = "0.1.0"

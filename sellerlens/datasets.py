@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from sellerlens.operators import geocode
+from sellerlens.operators import geocode, joins
+from sellerlens.operators.joins import distinct_rows
 from sellerlens.plans import approx, delivery, dimensions, learning, quality, refresh, reports, sales
 from sellerlens.schemas import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, RAW_TABLES
 from sellerlens.sources.sinks import run_dir
@@ -75,13 +76,11 @@ def seller_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    from sellerlens.operators.joins import distinct_rows, order_lines as lines
-
     t = tables(spark, folder)
     orders = distinct_rows(
         t.market_orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
     )
-    return lines(orders, distinct_rows(t.order_items))
+    return joins.order_lines(orders, distinct_rows(t.order_items))
 
 
 # -- geography --------------------------------------------------------------
