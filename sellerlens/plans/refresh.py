@@ -20,7 +20,7 @@ from sellerlens.functions.calendar import month_key
 from sellerlens.operators import geocode
 from sellerlens.plans import delivery, dimensions, sales
 from sellerlens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RAW_TABLES
-from sellerlens.sources.sinks import read_csv, write_csv, write_parquet
+from sellerlens.sources.sinks import read_csv, run_dir, write_csv, write_parquet
 from sellerlens.sources.tables import RawTables, TableLoadError, conform, find_tables, unparsable_counts
 from sellerlens.sources.upsert import read_table, upsert
 
@@ -37,23 +37,37 @@ def _report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), REPORT_SCHEMA)
 
 
-def stage_raw_tables(spark: SparkSession, t: RawTables, out: str) -> dict[str, DataFrame]:
+STAGE_KEYS = {"market_orders": "order_id", "order_items": "order_id", "customers": "customer_id"}
+
+
+def stage_raw_tables(spark: SparkSession, t: RawTables, buckets: int | None = None) -> dict[str, DataFrame]:
     """Write orders, items and buyers once without copies, for all datasets of a run.
 
     Each dataset of the run then reads the staged tables and skips its own
     deduplication, so the raw tables are scanned and deduplicated once.
-    Orders are sorted by purchase time within each file, so the Parquet
-    row-group statistics let the pushed date filters of the sales fact and
-    the alerts skip row groups outside their period.
+    Orders and items are bucketed and sorted by ``order_id`` into the same
+    number of buckets (buyers by ``customer_id``), so every later join of
+    orders to their items reads matching buckets side by side instead of
+    shuffling the item table again. The staged files are intermediate data:
+    they go to a new folder in the shared work folder, and only their table
+    names, unique to this run, are registered in the session catalog.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = run_dir(spark, "staged")
+    run = out.rsplit("-", 1)[-1]
     staged = {}
-    order_by = {"market_orders": "order_purchase_timestamp", "order_items": None, "customers": None}
-    for name, sort_column in order_by.items():
-        rows = t.read(name).distinct()
-        if sort_column:
-            rows = rows.sortWithinPartitions(sort_column)
-        write_parquet(rows, f"{out}/{name}")
-        staged[name] = spark.read.schema(RAW_TABLES[name]).parquet(f"{out}/{name}")
+    for name, key in STAGE_KEYS.items():
+        table = f"sellerlens_staged_{name}_{run}"
+        (
+            t.read(name)
+            .distinct()
+            .write.bucketBy(buckets, key)
+            .sortBy(key)
+            .option("path", f"{out}/{name}")
+            .mode("errorifexists")
+            .saveAsTable(table)
+        )
+        staged[name] = spark.table(table).select(*RAW_TABLES[name].fieldNames())
     return staged
 
 
@@ -112,7 +126,7 @@ def daily_refresh(
     delivery fact from the written centroids and product dimension, its
     summary from the written fact, and the delivery alerts.
     """
-    staged = stage_raw_tables(spark, t, f"{out}/_staged")
+    staged = stage_raw_tables(spark, t)
     counts = write_sales_datasets(spark, t, out, as_of, open_from, staged)
     dim = spark.read.parquet(f"{out}/product_dim")
 

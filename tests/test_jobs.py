@@ -146,3 +146,12 @@ def test_load_tables_names_and_schemas(spark, scratch_dir):
     assert set(tables) == {"shop_sellers", "notes"}
     assert tables["notes"].first().b == 1037  # inferred types drop the leading zero
     assert spark.table("notes").count() == 1
+
+
+def test_daily_refresh_rerun_replaces_output(spark, sf0001, scratch_dir):
+    t = RawTables(spark, sf0001)
+    out = f"{scratch_dir}/daily"
+    first = {r.dataset: r.rows for r in refresh.daily_refresh(spark, t, out, dt.date(2018, 9, 3)).collect()}
+    again = {r.dataset: r.rows for r in refresh.daily_refresh(spark, t, out, dt.date(2018, 9, 3)).collect()}
+    assert first == again and len(first) == 8
+    assert spark.read.parquet(f"{out}/delivery_fact").count() == first["delivery_fact"]
