@@ -76,3 +76,43 @@ def test_hubs_partition_destinations(spark, sf001):
 
     dest = learning.order_destinations(t.market_orders, t.customers, geocode.chosen_centroids(t.geolocation))
     assert hubs.orders.sum() == dest.count()
+
+
+def test_segments_are_nearest_centre_assignments(spark, sf001):
+    """Recompute the scaled log features and check each person sits nearest its own segment centre."""
+    import numpy as np
+
+    seg = datasets.customer_segments(spark, sf001).toPandas()
+    x = np.column_stack(
+        [
+            np.log1p(seg.recency_days.clip(lower=0).astype(float)),
+            np.log1p(seg.frequency.astype(float)),
+            np.log1p(seg.monetary.astype(float)),
+        ]
+    )
+    x = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    labels = seg.segment.to_numpy()
+    centres = np.stack([x[labels == k].mean(axis=0) for k in sorted(set(labels))])
+    nearest = np.argmin(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+    assert (nearest == np.searchsorted(sorted(set(labels)), labels)).mean() >= 0.99
+
+
+def test_hub_centres_are_nearest_for_their_orders(spark, sf001):
+    """Assign every destination to its nearest reported hub; the counts must match."""
+    import numpy as np
+
+    from sellerlens.operators import geocode
+    from sellerlens.plans import learning
+
+    hubs = datasets.delivery_hub_clusters(spark, sf001).toPandas().sort_values("hub")
+    t = RawTables(spark, sf001)
+    dest = learning.order_destinations(t.market_orders, t.customers, geocode.chosen_centroids(t.geolocation)).toPandas()
+
+    def unit(lat, lng):
+        lat, lng = np.radians(lat), np.radians(lng)
+        return np.column_stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
+
+    p, c = unit(dest.lat.to_numpy(), dest.lng.to_numpy()), unit(hubs.hub_lat.to_numpy(), hubs.hub_lng.to_numpy())
+    nearest = np.argmax(p @ c.T, axis=1)
+    counts = np.bincount(nearest, minlength=len(hubs))
+    assert np.abs(counts - hubs.orders.to_numpy()).sum() <= 0.01 * len(dest)
