@@ -466,3 +466,9 @@ def seller_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_delivery_summary_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.seller_delivery_summary_by_category(_delivery_fact(tables(spark, folder)))
+
+
+def zip_centroid_drift(spark: SparkSession, folder: str) -> DataFrame:
+    geo = tables(spark, folder).geolocation
+    robust = geocode.robust_centroids(geocode.clean_geolocation(geo), ROBUST_KM)
+    return geocode.centroid_drift(geocode.chosen_centroids(geo), robust)

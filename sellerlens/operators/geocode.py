@@ -165,3 +165,29 @@ def robust_centroids(clean_geo: DataFrame, max_km: float = 50.0) -> DataFrame:
         F.sum(F.when(kept, F.col("w")).otherwise(0)).alias("kept"),
         F.sum(F.when(~kept, F.col("w")).otherwise(0)).alias("dropped"),
     )
+
+
+def centroid_drift(plain: DataFrame, robust: DataFrame) -> DataFrame:
+    """Per zip: how far outlier removal moved its centroid, in km.
+
+    A large drift flags a zip whose raw points are unreliable: distances to
+    and from it depend on how its outliers are treated.
+    """
+    r = robust.select(
+        ZIP,
+        F.col(LAT).alias("robust_lat"),
+        F.col(LNG).alias("robust_lng"),
+        "kept",
+        "dropped",
+    )
+    return plain.join(r, ZIP).select(
+        ZIP,
+        CITY,
+        F.col(LAT).alias("plain_lat"),
+        F.col(LNG).alias("plain_lng"),
+        "robust_lat",
+        "robust_lng",
+        haversine_km(LAT, LNG, "robust_lat", "robust_lng").alias("drift_km"),
+        "kept",
+        "dropped",
+    )

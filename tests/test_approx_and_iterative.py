@@ -119,3 +119,12 @@ def test_robust_centroids_match_plain_loop(spark, sf001):
     assert list(got.dropped) == list(want.dropped)
     assert np.allclose(got.geolocation_lat, want.lat) and np.allclose(got.geolocation_lng, want.lng)
     assert (got.dropped > 0).any()
+
+
+def test_centroid_drift_is_zero_where_nothing_was_dropped(spark, sf001):
+    got = datasets.zip_centroid_drift(spark, sf001).toPandas()
+    assert got.geolocation_zip_code_prefix.is_unique
+    still = got[got.dropped == 0]
+    assert (still.drift_km.abs() < 1e-6).all()
+    moved = got[got.dropped > 0]
+    assert len(moved) > 0 and (moved.drift_km > 0).all()
