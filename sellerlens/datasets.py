@@ -472,3 +472,13 @@ def zip_centroid_drift(spark: SparkSession, folder: str) -> DataFrame:
     geo = tables(spark, folder).geolocation
     robust = geocode.robust_centroids(geocode.clean_geolocation(geo), ROBUST_KM)
     return geocode.centroid_drift(geocode.chosen_centroids(geo), robust)
+
+
+# The week of run dates ending on AS_OF, for the alert history.
+HISTORY_DAYS = 7
+
+
+def seller_alert_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    start = AS_OF - dt.timedelta(days=HISTORY_DAYS - 1)
+    return delivery.seller_alert_history(t.market_orders, t.order_items, start, AS_OF)

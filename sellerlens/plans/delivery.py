@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlens.functions.calendar import as_date, day, day_diff, month_key, ntz, year_text
@@ -244,3 +244,88 @@ def delivery_alerts(
     return exploded.groupBy("order_id", "seller_id", "reason").agg(
         F.max("days_late").alias("days_late")
     )
+
+
+def alert_intervals(orders: DataFrame, items: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """For each (order, seller, reason): the run dates in [start, end] on which it alerts.
+
+    As the run date moves forward, each reason starts on one day and either
+    stays (a late handover or delivery, once it happened) or stops when the
+    awaited event happens (an overdue handover or delivery). Items of an
+    order share those end points, so their intervals merge into one.
+    Returns ``order_id, seller_id, reason, first_day, last_day``.
+    """
+    final = ntz(end + dt.timedelta(days=1))
+    live = distinct_rows(
+        orders.filter(F.col("order_purchase_timestamp") < final).filter(
+            ~F.col("order_status").isin(*EXCLUDED_STATUSES)
+        )
+    )
+    lines = order_lines(live, distinct_rows(items)).filter(F.col("seller_id").isNotNull())
+    bought = as_date("order_purchase_timestamp")
+    handed = as_date("order_delivered_carrier_date")
+    arrived = as_date("order_delivered_customer_date")
+    limit = as_date("shipping_limit_date")
+    promised = as_date("order_estimated_delivery_date")
+    open_end = F.lit(None).cast("date")
+    spans = {
+        "late_handover": (
+            F.when(F.datediff(handed, limit) > 0, F.greatest(handed, bought)),
+            open_end,
+        ),
+        # F.least skips nulls: an event that never happened does not end the span.
+        "handover_overdue": (
+            F.greatest(F.date_add(limit, 1), bought),
+            F.least(F.date_sub(handed, 1), F.date_sub(arrived, 1)),
+        ),
+        "late_delivery": (
+            F.when(F.datediff(arrived, promised) > 0, F.greatest(arrived, bought)),
+            open_end,
+        ),
+        "delivery_overdue": (F.greatest(F.date_add(promised, 1), bought), F.date_sub(arrived, 1)),
+    }
+    rows = F.array(
+        *[
+            F.struct(F.lit(r).alias("reason"), lo.alias("lo"), hi.alias("hi"))
+            for r, (lo, hi) in spans.items()
+        ]
+    )
+    first, last = day(start), day(end)
+    clipped = (
+        lines.select("order_id", "seller_id", F.inline(rows))
+        .filter(F.col("lo").isNotNull())
+        .select(
+            "order_id",
+            "seller_id",
+            "reason",
+            F.greatest("lo", first).alias("lo"),
+            F.least(F.coalesce("hi", last), last).alias("hi"),
+        )
+        .filter(F.col("lo") <= F.col("hi"))
+    )
+    return clipped.groupBy("order_id", "seller_id", "reason").agg(
+        F.min("lo").alias("first_day"), F.max("hi").alias("last_day")
+    )
+
+
+def seller_alert_history(orders: DataFrame, items: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Alerted orders per seller, run date and reason, for every run date in [start, end].
+
+    Equivalent to running ``delivery_alerts`` once per day and counting, but
+    computed in one pass: each alert interval adds +1 on its first day and -1
+    after its last, and a running sum over each seller's calendar (one row
+    per day of the range) gives the count per day.
+    """
+    spans = alert_intervals(orders, items, start, end)
+    deltas = spans.select("seller_id", "reason", F.col("first_day").alias("day"), F.lit(1).alias("d")).unionByName(
+        spans.select("seller_id", "reason", F.date_add("last_day", 1).alias("day"), F.lit(-1).alias("d"))
+    )
+    per_day = deltas.groupBy("seller_id", "reason", "day").agg(F.sum("d").alias("d"))
+    calendar = per_day.select("seller_id", "reason").distinct().select(
+        "seller_id", "reason", F.explode(F.sequence(day(start), day(end))).alias("day")
+    )
+    running = Window.partitionBy("seller_id", "reason").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    counted = calendar.join(per_day, ["seller_id", "reason", "day"], "left").select(
+        "seller_id", "day", "reason", F.sum(F.coalesce("d", F.lit(0))).over(running).alias("orders")
+    )
+    return counted.filter(F.col("orders") > 0).withColumn("orders", F.col("orders").cast("bigint"))

@@ -115,3 +115,24 @@ def test_partition_count_changes_nothing(spark, folder):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(a, key=str) == sorted(b, key=str)
+
+
+def test_alert_history_equals_one_alert_run_per_day(spark, folder):
+    t = RawTables(spark, folder)
+    start, end = dt.date(2018, 8, 28), dt.date(2018, 9, 3)
+    got = delivery.seller_alert_history(t.market_orders, t.order_items, start, end)
+    days = []
+    d = start
+    while d <= end:
+        alerts = delivery.delivery_alerts(t.market_orders, t.order_items, d).filter(F.col("seller_id").isNotNull())
+        days.append(
+            alerts.groupBy("seller_id", "reason")
+            .agg(F.count_distinct("order_id").alias("orders"))
+            .select("seller_id", F.lit(d).alias("day"), "reason", "orders")
+        )
+        d += dt.timedelta(days=1)
+    want = days[0]
+    for part in days[1:]:
+        want = want.unionByName(part)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
