@@ -136,3 +136,17 @@ def test_alert_history_equals_one_alert_run_per_day(spark, folder):
         want = want.unionByName(part)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("name", ["sales_fact", "delivery_fact", "delivery_alerts", "purchase_hour_heatmap", "daily_gmv"])
+def test_session_time_zone_changes_nothing(spark, sf0001, name):
+    """Zone-less timestamps: a zone with midnight daylight-saving switches gives the same rows."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        a = getattr(datasets, name)(spark, sf0001).collect()
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        b = getattr(datasets, name)(spark, sf0001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(a, key=str) == sorted(b, key=str)
