@@ -150,3 +150,20 @@ def test_session_time_zone_changes_nothing(spark, sf0001, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert sorted(a, key=str) == sorted(b, key=str)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["seller_sales_summary", "seller_delivery_summary", "seller_monthly_growth", "seller_churn", "customer_cohort_retention"],
+)
+def test_ansi_setting_changes_nothing(spark, sf0001, name):
+    """Guarded divisions and casts give the same rows with ANSI mode on or off."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        a = getattr(datasets, name)(spark, sf0001).collect()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        b = getattr(datasets, name)(spark, sf0001).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert sorted(a, key=str) == sorted(b, key=str)
