@@ -19,6 +19,7 @@ def _orders(spark, data):
 
 
 def _order(i, status="delivered", month=7):
+    """A made-up order row for the merge tests."""
     ts = dt.datetime(2018, month, 1 + i % 27, 10, 0, 0)
     return (f"o{i}", f"c{i}", status, ts, ts, None, None, dt.datetime(2018, month, 28))
 
@@ -61,6 +62,7 @@ def test_csv_round_trip_is_lossless(spark, scratch_dir):
             T.StructField("ts", T.TimestampNTZType()),
         ]
     )
+    # Made-up rows covering empty text, nulls, quotes, commas and extreme doubles.
     data = [
         ("01037", "", dt.date(2018, 1, 1) and None, 0.1 + 0.2, dt.date(2018, 1, 31), dt.datetime(2018, 1, 1, 23, 59, 59)),
         ("00001", None, None, None, None, None),
@@ -101,7 +103,7 @@ def test_refresh_rerun_replaces_output(spark, sf0001, scratch_dir):
 def test_raw_load_reads_csv_by_name_and_keeps_zip_text(spark, scratch_dir):
     folder = f"{scratch_dir}/raw/nested"
     os.makedirs(folder)
-    # Columns out of declared order, an extra column and a byte-order mark.
+    # Made-up rows: columns out of declared order, an extra column and a byte-order mark.
     with open(f"{folder}/sellers.csv", "w", encoding="utf-8-sig") as fh:
         fh.write("seller_state,extra,seller_id,seller_zip_code_prefix,seller_city\n")
         fh.write("SP,x,s1,01037,sao paulo\nSP,x,s1,01037,sao paulo\n,y,,02000,\n")
@@ -113,6 +115,7 @@ def test_raw_load_reads_csv_by_name_and_keeps_zip_text(spark, scratch_dir):
 
 
 def test_raw_load_fails_on_missing_column_or_bad_value(spark, scratch_dir):
+    # Made-up broken files: a missing column, then a value that is not a number.
     bad_cols = f"{scratch_dir}/a"
     os.makedirs(bad_cols)
     with open(f"{bad_cols}/sellers.csv", "w") as fh:
@@ -138,6 +141,7 @@ def test_load_tables_names_and_schemas(spark, scratch_dir):
 
     folder = f"{scratch_dir}/mixed/sub"
     os.makedirs(folder)
+    # Made-up files: one raw table under a prefixed name and one unrelated table.
     with open(f"{folder}/shop_sellers_dataset.csv", "w") as fh:
         fh.write("seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01037,x,SP\n")
     with open(f"{folder}/notes.csv", "w") as fh:
