@@ -109,28 +109,65 @@ def seller_daily_sales(
 ) -> StreamingQuery:
     """Keep per-seller, per-purchase-day item counts and revenue at ``out``.
 
-    Item copies are dropped by (order, item number); the purchase day comes
-    from the orders table, read afresh each micro-batch (a stream-static
-    join), and items naming no order are ignored. Changed groups are upserted
-    by (seller, day) into month partitions, so a late item rewrites only its
-    month and a replayed batch writes the same totals again.
+    Both feeds are streams, folded into one state row per order: its purchase
+    day and the set of its distinct items (so item copies count once, and an
+    item arriving before its order waits in the state instead of being lost).
+    Each micro-batch gets the orders it changed; their per-seller
+    contributions replace the old ones in a keyed table beside the output
+    (``{out}/_by_order``), and only the (seller, day) totals those orders touch
+    are recomputed from it and upserted into month partitions. Items naming
+    no order never reach the totals. A replayed batch writes the same rows.
     """
-    days = orders.select("order_id", as_date("order_purchase_timestamp").alias("day")).distinct()
-    totals = (
-        items.dropDuplicates(["order_id", "order_item_id"])
-        .join(days, "order_id")
-        .groupBy("seller_id", "day")
-        .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
+    order_rows = orders.select(
+        "order_id",
+        as_date("order_purchase_timestamp").alias("day"),
+        F.lit(None).cast(_SALE_ITEM).alias("i"),
     )
+    item_rows = items.select(
+        "order_id",
+        F.lit(None).cast("date").alias("day"),
+        F.struct("order_item_id", "seller_id", "price").alias("i"),
+    )
+    state = order_rows.unionByName(item_rows).groupBy("order_id").agg(
+        F.max("day").alias("day"), F.collect_set("i").alias("items")
+    )
+    by_order = f"{out}/_by_order"
 
     def merge(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.withColumn("month", month_key("day"))
-        upsert(batch.sparkSession, out, rows, ["seller_id", "day"], "month")
+        spark = batch.sparkSession
+        changed = batch.filter(F.col("day").isNotNull())
+        shares = (
+            changed.select("order_id", "day", F.explode("items").alias("i"))
+            .groupBy("order_id", "day", F.col("i.seller_id").alias("seller_id"))
+            .agg(F.count(F.lit(1)).alias("items"), F.sum("i.price").alias("revenue"))
+            .withColumn("month", month_key("day"))
+        )
+        upsert(spark, by_order, shares, ["order_id"], "month")
+        touched = shares.select("seller_id", "day", "month").distinct()
+        months = sorted({r[0] for r in touched.select("month").distinct().collect()})
+        if not months:
+            return
+        current = read_table(spark, by_order, shares.schema).filter(F.col("month").isin(months))
+        totals = (
+            current.join(touched, ["seller_id", "day", "month"], "left_semi")
+            .groupBy("seller_id", "day", "month")
+            .agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
+        )
+        upsert(spark, out, totals, ["seller_id", "day"], "month")
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge)
+    writer = state.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, checkpoint, trigger_once)
 
 
+_SALE_ITEM = T.StructType(
+    [
+        T.StructField("order_item_id", T.IntegerType()),
+        T.StructField("seller_id", T.StringType()),
+        T.StructField("price", T.DecimalType(12, 2)),
+    ]
+)
+
+
 _ORDER_STRUCT = T.StructType([f for f in ORDERS.fields if f.name != "order_id"])
 _ITEM_STRUCT = T.StructType([f for f in ORDER_ITEMS.fields if f.name != "order_id"])
 

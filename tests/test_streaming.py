@@ -87,9 +87,16 @@ def test_alerts_and_daily_sales_over_restarts(spark, small, scratch_dir):
     got = jobs.read_output(spark, f"{scratch_dir}/alerts", ["order_id", "seller_id", "reason", "days_late"], None)
     assert_same_rows(got, delivery.delivery_alerts(orders, items, AS_OF).toPandas())
 
-    for path, _ in arrivals[3:]:
-        i = jobs.read_stream(spark, f"{src}/items", ORDER_ITEMS, files_per_batch=1)
-        jobs.run_to_end(jobs.seller_daily_sales(i, orders, f"{scratch_dir}/daily", f"{scratch_dir}/ck2"))
+    # Replay the same arrivals into the daily sales stream, restarting after each file.
+    src2 = f"{scratch_dir}/src2"
+    arrivals2 = _split_into_files(orders, f"{src2}/orders", "orders", 3) + _split_into_files(
+        items, f"{src2}/items", "items", 3
+    )
+    for path, chunk in [arrivals2[3], arrivals2[0], arrivals2[4], arrivals2[1], arrivals2[5], arrivals2[2]]:
+        _arrive(spark, path, chunk, ORDER_ITEMS if "items" in path else ORDERS)
+        o = jobs.read_stream(spark, f"{src2}/orders", ORDERS, files_per_batch=1)
+        i = jobs.read_stream(spark, f"{src2}/items", ORDER_ITEMS, files_per_batch=1)
+        jobs.run_to_end(jobs.seller_daily_sales(i, o, f"{scratch_dir}/daily", f"{scratch_dir}/ck2"))
     got = jobs.read_output(spark, f"{scratch_dir}/daily", ["seller_id", "day", "items", "revenue"], None)
     days = orders.select("order_id", F.to_date("order_purchase_timestamp").alias("day")).distinct()
     want = items.distinct().join(days, "order_id").groupBy("seller_id", "day").agg(
