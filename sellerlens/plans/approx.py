@@ -68,7 +68,9 @@ def sample_orders_by_month(orders: DataFrame, fraction: float = 0.01, seed: int
     """Each distinct order kept with probability ``fraction``, fixed by ``seed``.
 
     The draw is a hash of the order id, so every purchase month is sampled at
-    the same rate and reruns keep the same orders.
+    the same rate and reruns keep the same orders. Copies of an order share
+    its id and so its draw: the sample is taken first, in the scan, and only
+    the kept rows are deduplicated.
     """
-    o = distinct_rows(orders.select("order_id", "order_status", "order_purchase_timestamp"))
-    return sketches.bernoulli_sample(o, "order_id", fraction, seed)
+    rows = orders.select("order_id", "order_status", "order_purchase_timestamp")
+    return distinct_rows(sketches.bernoulli_sample(rows, "order_id", fraction, seed))
