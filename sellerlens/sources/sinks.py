@@ -74,11 +74,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Export ``df`` as UTF-8 CSV part files with a header row.
 
     Empty text is quoted and null is written as nothing, so the two stay
-    apart on the way back. Timestamps are written without a zone.
+    apart on the way back. Leading and trailing spaces are kept (the writer
+    would trim them by default, and a padded city spelling is a different
+    spelling). Timestamps are written without a zone.
     """
     (
         df.write.mode(mode)
         .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
         .option("nullValue", "")
         .option("emptyValue", '""')
@@ -100,6 +104,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     df = (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
         .option("nullValue", "")
         .option("emptyValue", _EMPTY_TEXT)

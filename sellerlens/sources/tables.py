@@ -108,6 +108,8 @@ def read_raw(
             spark.read.option("header", "true")
             .option("encoding", "UTF-8")
             .option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .csv(path)
         )
         # Spark keeps a UTF-8 byte-order mark in the first header name.

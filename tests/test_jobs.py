@@ -67,6 +67,7 @@ def test_csv_round_trip_is_lossless(spark, scratch_dir):
         ("01037", "", dt.date(2018, 1, 1) and None, 0.1 + 0.2, dt.date(2018, 1, 31), dt.datetime(2018, 1, 1, 23, 59, 59)),
         ("00001", None, None, None, None, None),
         ("99999", 'quote "and", comma', None, 1e-300, dt.date(2016, 9, 4), dt.datetime(2016, 9, 4, 0, 0, 1)),
+        ("  12 ", " padded city ", None, -0.0, None, None),
     ]
     df = spark.createDataFrame(data, schema).withColumn("price", F.lit("12.30").cast("decimal(12,2)"))
     path = f"{scratch_dir}/csv"
@@ -159,3 +160,28 @@ def test_daily_refresh_rerun_replaces_output(spark, sf0001, scratch_dir):
     again = {r.dataset: r.rows for r in refresh.daily_refresh(spark, t, out, dt.date(2018, 9, 3)).collect()}
     assert first == again and len(first) == 8
     assert spark.read.parquet(f"{out}/delivery_fact").count() == first["delivery_fact"]
+
+
+def test_pipeline_from_csv_tables_matches_parquet(spark, sf0001, scratch_dir):
+    """The same raw tables exported as CSV give the same facts as the Parquet originals."""
+    from sellerlens.operators import geocode
+    from sellerlens.plans import delivery, dimensions
+    from sellerlens.schemas import RAW_TABLES
+
+    parquet = RawTables(spark, sf0001)
+    folder = f"{scratch_dir}/csv_tables"
+    for name in RAW_TABLES:
+        write_csv(parquet.read(name), f"{folder}/{name}.csv")
+    csv = RawTables(spark, folder, fmt="csv")
+
+    def facts(t):
+        dim = dimensions.product_dim(t.products, t.category_translation)
+        s = sales.sales_fact(t.market_orders, t.order_items, t.sellers, dim, t.customers,
+                             dt.date(2018, 8, 1), dt.date(2018, 9, 3))
+        d = delivery.delivery_fact(t.market_orders, t.order_items, t.sellers, dim, t.customers,
+                                   geocode.chosen_centroids(t.geolocation))
+        return s, d
+
+    for a, b in zip(facts(parquet), facts(csv)):
+        assert a.schema == b.schema
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
