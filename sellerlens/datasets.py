@@ -40,7 +40,8 @@ def _product_dim(t: RawTables) -> DataFrame:
     return dimensions.product_dim(t.products, t.category_translation)
 
 
-def _sales_fact(t: RawTables, open_from: dt.date = OPEN_FROM, as_of: dt.date = AS_OF) -> DataFrame:
+def _sales_fact(t: RawTables, open_from: dt.date | None = OPEN_FROM, as_of: dt.date = AS_OF) -> DataFrame:
+    open_from = open_from or sales.default_open_from(as_of)
     return sales.sales_fact(
         t.market_orders, t.order_items, t.sellers, _product_dim(t), t.customers, open_from, as_of
     )
@@ -63,16 +64,21 @@ def product_dim(spark: SparkSession, folder: str) -> DataFrame:
     return _product_dim(tables(spark, folder))
 
 
-def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return _sales_fact(tables(spark, folder))
+def sales_fact(
+    spark: SparkSession, folder: str, as_of: dt.date = AS_OF, open_from: dt.date | None = None
+) -> DataFrame:
+    """Sales fact; ``open_from`` defaults to the first day of the month before ``as_of``."""
+    return _sales_fact(tables(spark, folder), open_from, as_of)
 
 
 def sales_fact_tenth_boundary(spark: SparkSession, folder: str) -> DataFrame:
     return _sales_fact(tables(spark, folder), OPEN_FROM_TENTH, AS_OF)
 
 
-def seller_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.seller_sales_summary(_sales_fact(tables(spark, folder)))
+def seller_sales_summary(
+    spark: SparkSession, folder: str, as_of: dt.date = AS_OF, open_from: dt.date | None = None
+) -> DataFrame:
+    return sales.seller_sales_summary(_sales_fact(tables(spark, folder), open_from, as_of))
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,9 +131,9 @@ def seller_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.seller_delivery_summary(_delivery_fact(tables(spark, folder)))
 
 
-def delivery_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_alerts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = tables(spark, folder)
-    return delivery.delivery_alerts(t.market_orders, t.order_items, AS_OF)
+    return delivery.delivery_alerts(t.market_orders, t.order_items, as_of)
 
 
 # -- delivery performance reports ------------------------------------------
@@ -167,14 +173,14 @@ def seller_geo_reach(spark: SparkSession, folder: str) -> DataFrame:
     return reports.seller_geo_reach(_delivery_fact(t), t.customers)
 
 
-def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def open_order_backlog(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = tables(spark, folder)
-    return reports.open_order_backlog(t.market_orders, t.order_items, AS_OF)
+    return reports.open_order_backlog(t.market_orders, t.order_items, as_of)
 
 
-def seller_overdue_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def seller_overdue_ranking(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = tables(spark, folder)
-    return reports.seller_overdue_ranking(delivery.delivery_alerts(t.market_orders, t.order_items, AS_OF))
+    return reports.seller_overdue_ranking(delivery.delivery_alerts(t.market_orders, t.order_items, as_of))
 
 
 def purchase_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,9 +236,9 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_cohort_retention(t.market_orders, t.customers)
 
 
-def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+def customer_rfm(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = tables(spark, folder)
-    return reports.customer_rfm(t.market_orders, t.order_items, t.customers, AS_OF)
+    return reports.customer_rfm(t.market_orders, t.order_items, t.customers, as_of)
 
 
 def repeat_customer_share_by_seller(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,14 +309,28 @@ def raw_table_load(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.raw_table_load(spark, folder)
 
 
-def sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "sales_refresh")
-    return refresh.sales_refresh(spark, tables(spark, folder), out, AS_OF)
-
-
-def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "daily_refresh")
-    return refresh.daily_refresh(spark, tables(spark, folder), out, AS_OF, OPEN_FROM)
+def sales_refresh(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date = AS_OF,
+    open_from: dt.date | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Write the three sales datasets under ``out`` (a new work folder if not given)."""
+    out = out or run_dir(spark, "sales_refresh")
+    return refresh.sales_refresh(spark, tables(spark, folder), out, as_of, open_from)
+
+
+def daily_refresh(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date = AS_OF,
+    open_from: dt.date | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Write every reporting dataset under ``out`` (a new work folder if not given)."""
+    out = out or run_dir(spark, "daily_refresh")
+    return refresh.daily_refresh(spark, tables(spark, folder), out, as_of, open_from)
 
 
 def order_dedupe_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -185,3 +185,17 @@ def test_pipeline_from_csv_tables_matches_parquet(spark, sf0001, scratch_dir):
     for a, b in zip(facts(parquet), facts(csv)):
         assert a.schema == b.schema
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_dataset_jobs_take_another_run_date(spark, sf0001):
+    from sellerlens import datasets
+    from sellerlens.plans import delivery, dimensions
+
+    t = RawTables(spark, sf0001)
+    as_of = dt.date(2018, 8, 20)
+    dim = dimensions.product_dim(t.products, t.category_translation)
+    want = sales.sales_fact(t.market_orders, t.order_items, t.sellers, dim, t.customers, dt.date(2018, 7, 1), as_of)
+    got = datasets.sales_fact(spark, sf0001, as_of=as_of)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    alerts = datasets.delivery_alerts(spark, sf0001, as_of=as_of)
+    assert alerts.exceptAll(delivery.delivery_alerts(t.market_orders, t.order_items, as_of)).count() == 0
