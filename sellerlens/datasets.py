@@ -227,8 +227,8 @@ def daily_gmv(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_gmv(t.market_orders, t.order_items)
 
 
-def seller_mtd_running_total(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.seller_mtd_running_total(_sales_fact(tables(spark, folder)), AS_OF)
+def seller_mtd_running_total(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return reports.seller_mtd_running_total(_sales_fact(tables(spark, folder), None, as_of), as_of)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,9 +479,9 @@ def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # -- further seller reports -------------------------------------------------------------------
 
 
-def seller_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
+def seller_alert_summary(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = tables(spark, folder)
-    return reports.seller_alert_summary(delivery.delivery_alerts(t.market_orders, t.order_items, AS_OF))
+    return reports.seller_alert_summary(delivery.delivery_alerts(t.market_orders, t.order_items, as_of))
 
 
 def seller_delivery_summary_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -498,7 +498,7 @@ def zip_centroid_drift(spark: SparkSession, folder: str) -> DataFrame:
 HISTORY_DAYS = 7
 
 
-def seller_alert_history(spark: SparkSession, folder: str) -> DataFrame:
+def seller_alert_history(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = tables(spark, folder)
-    start = AS_OF - dt.timedelta(days=HISTORY_DAYS - 1)
-    return delivery.seller_alert_history(t.market_orders, t.order_items, start, AS_OF)
+    start = as_of - dt.timedelta(days=HISTORY_DAYS - 1)
+    return delivery.seller_alert_history(t.market_orders, t.order_items, start, as_of)
