@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm import leak_search, line_dedup, mixing, ngram_join, quality_rules
+from sellerlens.llm import leak_search, line_dedup, mixing, ngram_join, quality_rules, repeat_removal
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +40,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count of each document and the group of near copies that it belongs to."""
     return ngram_join.similar_documents(_documents(spark, folder))
+
+
+def repeat_free_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that each document loses because they also occur elsewhere, and a digest of the rest."""
+    docs = _documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    lost = F.aggregate(F.zip_with("end", "first", lambda b, a: b - a), F.lit(0).cast("long"), lambda s, x: s + x)
+    found = repeat_removal.repeats(docs).select(
+        "text_id", lost.alias("n_removed"), F.size("first").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+    whole = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_id"), F.octet_length("text").cast("long").alias("n_bytes"),
+        F.sha2("text", 256).alias("sha256"),
+    )
+    return whole.join(found, "text_id", "left").select(
+        "doc_id", "n_bytes", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_removed", "n_spans")),
+        F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
+    )
