@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm import leak_search, line_dedup, mixing, ngram_join, quality_rules, repeat_removal
+from sellerlens.llm import leak_search, line_dedup, mixing, ngram_join, quality_rules, repeat_removal, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +57,14 @@ def repeat_free_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_removed", "n_spans")),
         F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the ids is held out from training to test the model."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~held_out)
+    model = toxicity.train(docs.where(~held_out), labels)
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
