@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm import leak_search, line_dedup, mixing, ngram_join, quality_rules, repeat_removal, toxicity
+from sellerlens.llm import leak_search, line_dedup, mixing, ngram_join, quality_rules, repeat_removal, secret_scan, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +68,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of the known forms, and all spans."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    found = secret_scan.scan(docs, secret_scan.train(secret_scan.labelled_strings(docs))).select("doc_id", "found")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind, *_ in secret_scan.FORMS]
+    known = F.filter("found", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
