@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm import leak_search, line_dedup, mixing, ngram_join, quality_rules, repeat_removal, secret_scan, toxicity
+from sellerlens.llm import leak_search, line_dedup, mixing, ngram_join, quality_rules, repeat_removal, secret_scan, surrogates, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +84,9 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     counts = [count(kind) for kind, *_ in secret_scan.FORMS]
     known = F.filter("found", lambda s: s["kind"] != "random")
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with made-up personal data in place of what they hold."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, spark.conf.get("sellerlens.surrogate.key", "sellerlens"))

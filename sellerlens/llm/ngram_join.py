@@ -133,10 +133,11 @@ def _may_link(n: Column, m: Column, x: Column, y: Column) -> Column:
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs``.
+    """(doc_id, n_shingles, component_id, text_id) for every row of ``docs``.
 
     ``component_id`` is the smallest id that links lead to, the document's own
-    included. Rows with equal ids are told apart by their texts.
+    included. Rows with equal ids are told apart by their texts, of which
+    ``text_id`` is the xxhash64.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     signed = store(
@@ -184,9 +185,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         labels = components(links.union(more))
 
-    found = signed.select("doc_id", "n_shingles", "set_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+    found = signed.select("doc_id", "n_shingles", "set_id", "text_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     found = store(found.withColumn("label", label).drop("set_id"), "found")
     smallest = found.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return found.join(smallest, "label", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_id"
     )

@@ -141,15 +141,15 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "t
     return tuple(sorted(rules, key=lambda r: -worth.get(rules.index(r), 0)))
 
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", report: tuple[str, ...] = ()) -> DataFrame:
-    """``docs`` plus ``kept``: no rule rejects the text. Rules run in the order given.
+def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", report: tuple[str, ...] = (), kept: str = "kept") -> DataFrame:
+    """``docs`` plus the column ``kept``: no rule rejects the text. Rules run in the order given.
 
     The measures in ``report`` become columns; they are then taken of every
     text, and the rules use them again.
     """
 
     def make(column: pa.Array) -> list[pa.Array]:
-        kept, reported = np.zeros(len(column), bool), np.zeros((len(report), len(column)), np.int64)
+        passed, reported = np.zeros(len(column), bool), np.zeros((len(report), len(column)), np.int64)
         for i, j, t in slices(column):
             for k, name in enumerate(report):
                 reported[k, i:j] = measure(t, name)
@@ -159,7 +159,7 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text",
                 left, t = left[fine], t.take(fine)
                 if not len(left):
                     break
-            kept[i + left] = True
-        return [*map(pa.array, reported), pa.array(kept)]
+            passed[i + left] = True
+        return [*map(pa.array, reported), pa.array(passed)]
 
-    return add_columns(docs, text, make, ", ".join([*(f"{m} long" for m in report), "kept boolean"]))
+    return add_columns(docs, text, make, ", ".join([*(f"{m} long" for m in report), f"{kept} boolean"]))
