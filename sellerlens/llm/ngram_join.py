@@ -6,9 +6,9 @@
    so two sets that overlap by a share s have one key in common with
    probability s**3. With 40 keys, a pair at the threshold shares no tile once in
    three billion cases.
-3. In every tile the classes are first compared with its smallest and largest
-   id. That settles groups of near copies of any size with one comparison or
-   two for each member.
+3. In every tile the classes are first compared with up to eight hubs, the
+   members that come first in eight orders of the ids. That settles groups of
+   near copies of any size with a few comparisons for each member.
 4. Where a tile still holds classes that are not linked, all of them are
    compared, within bands of set size that the threshold allows. Each carries
    a bitmap in which every shingle flips one bit. The bits in which two
@@ -41,10 +41,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHINGLE = 5
 KEYS, JOINED = 40, 3
 BITS = 512
+HUBS = 8
 _draw = np.random.Generator(np.random.PCG64(75))
 PLACE = _draw.integers(1, 2**63, SHINGLE, dtype=U) | U(1)
 FACTOR = _draw.integers(1, 2**63, KEYS * JOINED, dtype=U) | U(1)
 OFFSET = _draw.integers(1, 2**63, KEYS * JOINED, dtype=U)
+# Each mask puts the ids in another order; the first two are rising and falling.
+ORDERS = [0, -1, *map(int, _draw.integers(-(2**62), 2**62, HUBS - 2))]
 
 
 def shingle_sets(t: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +151,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
     classes = signed.where("n_shingles > 0").dropDuplicates(["set_id"])
     keys = classes.select("set_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
+    firsts = [F.min(F.col("set_id").bitwiseXOR(F.lit(mask))).bitwiseXOR(F.lit(mask)).alias(f"h{k}") for k, mask in enumerate(ORDERS)]
+    shared = keys.groupBy("key").agg(*firsts).where("h0 <> h1")
     tiles = store(keys.join(shared, "key"), "tiles")
 
     met = classes.join(tiles.select("set_id").distinct(), "set_id", "left_semi").select("doc_id", "text_id", "set_id")
@@ -159,10 +163,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "sets",
     )
 
-    votes = tiles.select("set_id", F.explode(F.array("low", "high")).alias("hub")).where("set_id <> hub")
-    votes = votes.groupBy("set_id", "hub").agg(F.count("*").alias("n"))
-    hubs = votes.groupBy(F.col("set_id").alias("a"), (F.col("hub") < F.col("set_id")).alias("lower")).agg(F.max_by("hub", F.struct("n", "hub")).alias("b"))
-    links = store(_linked(hubs.select("a", "b"), sets), "links")
+    votes = tiles.select("set_id", F.posexplode(F.array(*(f"h{k}" for k in range(HUBS)))).alias("k", "hub")).where("set_id <> hub")
+    votes = votes.groupBy("set_id", "k", "hub").agg(F.count("*").alias("n"))
+    hubs = votes.groupBy("set_id", "k").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
+    hubs = hubs.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
+    links = store(_linked(hubs, sets), "links")
     labels = components(links)
 
     label = F.coalesce("label", "set_id")
