@@ -175,7 +175,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     mixed = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(1.334)))
     open_tiles = store(
-        placed.join(mixed, "key").join(classes.select("set_id", "n_shingles", "bits"), "set_id").withColumn("band", band), "open"
+        placed.join(mixed, "key").join(classes.select("set_id", "n_shingles", "bits", "keys"), "set_id").withColumn("band", band), "open"
     )
     x, y = open_tiles.alias("x"), open_tiles.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") - 1))).alias("y")
     pairs = x.join(
@@ -184,8 +184,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         & (F.col("x.band") == F.col("y.band"))
         & (F.col("x.label") != F.col("y.label"))
         & (F.struct("x.n_shingles", "x.set_id") < F.struct("y.n_shingles", "y.set_id"))
-        & _may_link(F.col("x.n_shingles"), F.col("y.n_shingles"), F.col("x.bits"), F.col("y.bits")),
-    ).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+        & _may_link(F.col("x.n_shingles"), F.col("y.n_shingles"), F.col("x.bits"), F.col("y.bits"))
+        # Of all the tiles that two classes share, one lets the pair through.
+        & (F.col("x.key") == F.array_min(F.array_intersect("x.keys", "y.keys"))),
+    ).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
     more = store(_linked(pairs, sets), "links")
     if not more.isEmpty():
         labels = components(links.union(more))
