@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sellerlens.llm.staging import store
 from sellerlens.llm.texts import SPACES, slices
@@ -113,7 +114,7 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> Dat
     return dropped.groupBy("row").agg(F.collect_set("line").alias("lines")).mapInArrow(_bitmaps, "row long, n_dropped long, keep binary")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def kept_lines(text: pd.Series, keep: pd.Series) -> pd.Series:
     """The lines of each text that its bitmap keeps; null where there is no bitmap."""
 

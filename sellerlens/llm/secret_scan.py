@@ -29,6 +29,8 @@ FORMS = (
 # A cheap test that every text with a match passes.
 HINTS = {"assign": r"(?i)(passw|secret|token|api_?key)", "access": "AKIA", "hex": "[0-9a-f]{16}"}
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+# Weight, in pairs, of how common a character is after any other.
+PRIOR = 5
 # Characters of tokens lie between + and z.
 FIRST, CHARS = ord("+"), ord("z") - ord("+") + 1
 
@@ -66,8 +68,8 @@ def _codes(token: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of each pair of characters, from (string, secret) rows.
 
-    Entry i * CHARS + j is for character i followed by j. Counts are smoothed by
-    adding a half. Null strings and those of one character teach nothing.
+    Entry i * CHARS + j is for character i followed by j. What follows a rare
+    character is taken from how common each character is. Null strings and those of one character teach nothing.
     """
     codes = samples.where(F.length("string") > 1).select("secret", _codes(F.col("string")).alias("c"))
     pairs = codes.select("secret", F.explode(F.zip_with("c", F.slice("c", F.lit(2), F.size("c")), lambda a, b: a * CHARS + b)).alias("pair"))
@@ -77,9 +79,14 @@ def train(samples: DataFrame) -> list[float]:
         counts[row.secret][row.pair] = row["count"]
 
     def rates(of: dict[int, int]) -> list[float]:
-        table = [of.get(k, 0) + 0.5 for k in range(CHARS * CHARS)]
-        after = [math.log(sum(table[i * CHARS : (i + 1) * CHARS])) for i in range(CHARS)]
-        return [math.log(n) - after[k // CHARS] for k, n in enumerate(table)]
+        follow, begin = [0.5] * CHARS, [0] * CHARS
+        for pair, n in of.items():
+            begin[pair // CHARS] += n
+            follow[pair % CHARS] += n
+        common = [PRIOR * n / sum(follow) for n in follow]
+        return [
+            math.log((of.get(k, 0) + common[k % CHARS]) / (begin[k // CHARS] + PRIOR)) for k in range(CHARS * CHARS)
+        ]
 
     return [round(a - b, 4) for a, b in zip(rates(counts[True]), rates(counts[False]))]
 
