@@ -24,15 +24,20 @@ ITEM_COLUMNS = [
 ]
 
 
-def distinct_rows(df: DataFrame, already_unique: bool = False) -> DataFrame:
+def distinct_rows(df: DataFrame, already_unique: bool = False, by: str | None = None) -> DataFrame:
     """Drop identical repeated rows.
 
+    ``by`` names a key that a join on the result will use: rows are then dealt
+    out by that key once, for both. Use it for keys with few rows each.
+
     Implemented as a hash aggregate over all columns with a map-side partial
     step, so a row copied many times collapses before the shuffle instead of
     landing whole on one task. ``already_unique`` skips the shuffle for input
     that was deduplicated before (a staged or merged table).
     """
-    return df if already_unique else df.distinct()
+    if already_unique:
+        return df
+    return (df.repartition(by) if by else df).distinct()
 
 
 def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:

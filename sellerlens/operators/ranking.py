@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sellerlens.sources.sinks import shared_dir
+
 
 def lower_quantile(col: str, p: float) -> Column:
     """Exact lower quantile: the smallest value v with at least ``p`` of the values <= v.
@@ -38,7 +40,9 @@ def global_dense_rank(df: DataFrame, order: list[str], rank_col: str = "rank") -
     """
     desc = [F.col(c).desc() for c in order]
     keys = df.select(*order).distinct().repartitionByRange(*desc)
-    keys = keys.withColumn("_part", F.spark_partition_id())
+    # The ranges are read twice below, so they are fixed first.
+    shared_dir(df.sparkSession)
+    keys = keys.withColumn("_part", F.spark_partition_id()).checkpoint()
     local = keys.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*desc))
     )

@@ -83,7 +83,7 @@ def lead_time_columns() -> dict:
 def delivered_lines(orders: DataFrame, items: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Order lines of orders whose status is exactly ``delivered``, copies removed."""
     delivered = distinct_rows(orders.filter(F.col("order_status") == "delivered"), deduplicated)
-    return order_lines(delivered, distinct_rows(items, deduplicated))
+    return order_lines(delivered, distinct_rows(items, deduplicated, by="order_id"))
 
 
 def delivery_lead_times(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def delivery_fact(
         ["customer_unique_id", "customer_zip_code_prefix"],
     )
     delivered = with_location(delivered, centroids, "customer_zip_code_prefix", "cust")
-    lines = order_lines(delivered, distinct_rows(items, deduplicated))
+    lines = order_lines(delivered, distinct_rows(items, deduplicated, by="order_id"))
     lines = lines.withColumns(
         {
             "pur_year": year_text("order_purchase_timestamp"),
@@ -212,7 +212,7 @@ def open_order_lines(
         c: F.when(F.col(c) < end, F.col(c))
         for c in ("order_delivered_carrier_date", "order_delivered_customer_date")
     }
-    return order_lines(live, distinct_rows(items, deduplicated)).withColumns(seen)
+    return order_lines(live, distinct_rows(items, deduplicated, by="order_id")).withColumns(seen)
 
 
 def delivery_alerts(

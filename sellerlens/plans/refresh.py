@@ -172,16 +172,15 @@ def raw_table_load(spark: SparkSession, folder: str, register: bool = True) -> D
     """
     found = find_tables(spark, folder)
     parts = []
-    for name, (path, fmt) in sorted(found.items()):
+    for name, (paths, fmt) in sorted(found.items()):
         schema = RAW_TABLES.get(name)
         if schema is None:
             continue
         if fmt == "csv":
-            text = (
-                spark.read.option("header", "true").option("mode", "FAILFAST").csv(path)
-            )
-            text = text.toDF(*[c.lstrip("\ufeff") for c in text.columns])
-            text = conform(text, T.StructType([T.StructField(f.name, T.StringType()) for f in schema]), name)
+            texts = [spark.read.option("header", "true").option("mode", "FAILFAST").csv(path) for path in paths]
+            texts = [text.toDF(*[c.lstrip("\ufeff") for c in text.columns]) for text in texts]
+            as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+            text = reduce(DataFrame.unionByName, [conform(text, as_text, name) for text in texts])
             checks = unparsable_counts(text, schema)
             if checks:
                 bad = text.agg(*checks).first().asDict()
@@ -190,7 +189,7 @@ def raw_table_load(spark: SparkSession, folder: str, register: bool = True) -> D
                     raise TableLoadError(f"table {name}: values that do not parse in {', '.join(broken)}")
             df = conform(text, schema, name)
         else:
-            df = conform(spark.read.parquet(path), schema, name)
+            df = reduce(DataFrame.unionByName, [conform(spark.read.parquet(path), schema, name) for path in paths])
         if register:
             df.createOrReplaceTempView(name)
         first = schema.fields[0].name

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sellerlens.functions.calendar import calendar_parts, ntz
 from sellerlens.functions.labels import category_label, state_name
 from sellerlens.operators.joins import (
+    ITEM_COLUMNS,
     distinct_rows,
     order_lines,
     with_customer,
@@ -108,7 +109,7 @@ def sales_fact(
     # so a buyer table too large to broadcast is shuffled against orders, not items.
     people = distinct_rows(customers.select("customer_id", "customer_unique_id"), deduplicated)
     kept = with_customer(kept, people, ["customer_unique_id"])
-    lines = order_lines(kept, distinct_rows(items, deduplicated))
+    lines = order_lines(kept, distinct_rows(items.select("order_id", *ITEM_COLUMNS), deduplicated, by="order_id"))
     zero = F.lit(0).cast("decimal(12,2)")
     lines = lines.withColumns(
         {

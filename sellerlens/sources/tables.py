@@ -11,6 +11,7 @@ which keeps zip prefixes such as ``01037`` intact.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +51,11 @@ def _format_of(path: str) -> str | None:
     return None
 
 
-def find_tables(spark: SparkSession, folder: str) -> dict[str, tuple[str, str]]:
+def find_tables(spark: SparkSession, folder: str) -> dict[str, tuple[list[str], str]]:
     """Find table files recursively under ``folder``.
 
-    Returns ``{table: (path, format)}``. The listing is done by Spark's file
+    Returns ``{table: (paths, format)}``: a table may lie in several files or
+    folders, and a folder may be partitioned. The listing is done by Spark's file
     index (the same listing a scan does), so it works on any Hadoop file
     system; no file content is read.
     """
@@ -63,16 +65,23 @@ def find_tables(spark: SparkSession, folder: str) -> dict[str, tuple[str, str]]:
         .load(folder)
         .inputFiles()
     )
-    found: dict[str, tuple[str, str]] = {}
+    found: dict[str, tuple[list[str], str]] = {}
     for path in sorted(listing):
         fmt = _format_of(path)
         if fmt is None:
             continue
-        name = table_name(path)
         parts = path.rstrip("/").split("/")
-        # A part file stands for the directory that holds the table.
-        location = "/".join(parts[:-1]) if parts[-1].startswith("part-") else path
-        found.setdefault(name, (location, fmt))
+        # A part file stands for the folder that holds the table, above any partition folders.
+        if parts[-1].startswith("part-") or "=" in parts[-2]:
+            parts.pop()
+            while "=" in parts[-1]:
+                parts.pop()
+        location = "/".join(parts)
+        paths, first = found.setdefault(table_name(location), ([], fmt))
+        if first != fmt:
+            raise TableLoadError(f"table {table_name(location)}: found both as {first} and as {fmt}")
+        if location not in paths:
+            paths.append(location)
     return found
 
 
@@ -191,14 +200,14 @@ def load_tables(spark: SparkSession, folder: str, register: bool = False) -> dic
     table also becomes a temporary view of its name.
     """
     tables: dict[str, DataFrame] = {}
-    for name, (path, fmt) in find_tables(spark, folder).items():
+    for name, (paths, fmt) in find_tables(spark, folder).items():
         schema = RAW_TABLES.get(name)
         if fmt == "csv":
-            df = read_csv_table(spark, path, schema)
+            df = reduce(DataFrame.unionByName, [read_csv_table(spark, path, schema) for path in paths])
         elif schema is not None:
-            df = read_raw(spark, path, name, fmt, schema)
+            df = reduce(DataFrame.unionByName, [read_raw(spark, path, name, fmt, schema) for path in paths])
         else:
-            df = spark.read.parquet(path)
+            df = spark.read.parquet(*paths)
         if register:
             df.createOrReplaceTempView(name)
         tables[name] = df

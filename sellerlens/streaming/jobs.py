@@ -26,9 +26,6 @@ from sellerlens.schemas import ORDER_ITEMS, ORDERS
 from sellerlens.sources.tables import find_tables
 from sellerlens.sources.upsert import read_table, upsert
 
-# Rows may arrive this long after their purchase time and still be taken in.
-LATE_ARRIVAL = "61 days"
-
 INGEST_COLUMNS = [
     "order_id",
     "customer_id",
@@ -70,7 +67,9 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     found = find_tables(spark, folder).get(name)
     if found is None:
         raise FileNotFoundError(f"no table {name} under {folder}")
-    location = found[0]
+    if len(found[0]) > 1:
+        raise ValueError(f"table {name} lies in several places under {folder}; stream them one by one")
+    location = found[0][0]
     files = spark.read.format("binaryFile").load(location).inputFiles()
     if list(files) == [location]:
         parent, leaf = location.rstrip("/").rsplit("/", 1)
@@ -87,21 +86,17 @@ def _start(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
 def ingest_orders(
     orders: DataFrame, out: str, checkpoint: str, trigger_once: bool = True
 ) -> StreamingQuery:
-    """Append each order once to the Parquet table at ``out``.
+    """Keep each order once in the Parquet table at ``out``, however late it arrives.
 
-    Copies are dropped by ``order_id`` with state kept until the watermark
-    (purchase time minus ``LATE_ARRIVAL``) passes, so state stays bounded
-    while orders arriving up to that late are still taken in. The file sink
-    commits each batch exactly once.
+    Each micro-batch is merged by ``order_id``, so the table itself tells which
+    orders are known and the stream keeps no state.
     """
-    events = orders.withColumn("_event_time", F.col("order_purchase_timestamp").cast("timestamp"))
-    unique = (
-        events.withWatermark("_event_time", LATE_ARRIVAL)
-        .dropDuplicatesWithinWatermark(["order_id"])
-        .select(*INGEST_COLUMNS, month_key("order_purchase_timestamp").alias("refym"))
-    )
-    writer = unique.writeStream.format("parquet").outputMode("append").partitionBy("refym").option("path", out)
-    return _start(writer, checkpoint, trigger_once)
+    rows = orders.select(*INGEST_COLUMNS, month_key("order_purchase_timestamp").alias("refym"))
+
+    def merge(batch: DataFrame, _epoch: int) -> None:
+        upsert(batch.sparkSession, out, batch.dropDuplicates(["order_id"]), ["order_id"], "refym")
+
+    return _start(rows.writeStream.foreachBatch(merge), checkpoint, trigger_once)
 
 
 def seller_daily_sales(
@@ -135,6 +130,7 @@ def seller_daily_sales(
 
     def merge(batch: DataFrame, _epoch: int) -> None:
         spark = batch.sparkSession
+        batch.persist()
         changed = batch.filter(F.col("day").isNotNull())
         shares = (
             changed.select("order_id", "day", F.explode("items").alias("i"))
@@ -146,14 +142,16 @@ def seller_daily_sales(
         touched = shares.select("seller_id", "day", "month").distinct()
         months = sorted({r[0] for r in touched.select("month").distinct().collect()})
         if not months:
+            batch.unpersist()
             return
         current = read_table(spark, by_order, shares.schema).filter(F.col("month").isin(months))
         totals = (
             current.join(touched, ["seller_id", "day", "month"], "left_semi")
             .groupBy("seller_id", "day", "month")
-            .agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
+            .agg(F.sum("items").alias("items"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
         )
         upsert(spark, out, totals, ["seller_id", "day"], "month")
+        batch.unpersist()
 
     writer = state.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, checkpoint, trigger_once)
@@ -209,6 +207,7 @@ def delivery_alerts(
     )
 
     def merge(batch: DataFrame, _epoch: int) -> None:
+        batch.persist()
         changed = batch.filter(F.col("o").isNotNull())
         o = changed.select("order_id", "o.*")
         i = changed.select("order_id", F.explode("items").alias("i")).select("order_id", "i.*")
@@ -216,6 +215,7 @@ def delivery_alerts(
         month = o.select("order_id", month_key("order_purchase_timestamp").alias("refym"))
         rows = alerts.join(month, "order_id")
         upsert(batch.sparkSession, out, rows, ["order_id"], "refym", drop_keys=month)
+        batch.unpersist()
 
     writer = state.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, checkpoint, trigger_once)
