@@ -20,7 +20,7 @@ from sellerlens.functions.calendar import month_key
 from sellerlens.operators import geocode
 from sellerlens.plans import delivery, dimensions, sales
 from sellerlens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RAW_TABLES
-from sellerlens.sources.sinks import read_csv, run_dir, write_csv, write_parquet
+from sellerlens.sources.sinks import read_csv, remove_own_dir, run_dir, write_csv, write_parquet
 from sellerlens.sources.tables import RawTables, TableLoadError, conform, find_tables, unparsable_counts
 from sellerlens.sources.upsert import read_table, upsert
 
@@ -40,7 +40,13 @@ def _report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 STAGE_KEYS = {"market_orders": "order_id", "order_items": "order_id", "customers": "customer_id"}
 
 
-def stage_raw_tables(spark: SparkSession, t: RawTables, buckets: int | None = None) -> dict[str, DataFrame]:
+def _staged_name(table: str, out: str) -> str:
+    return f"sellerlens_staged_{table}_{out.rsplit('-', 1)[-1]}"
+
+
+def stage_raw_tables(
+    spark: SparkSession, t: RawTables, buckets: int | None = None, out: str | None = None
+) -> dict[str, DataFrame]:
     """Write orders, items and buyers once without copies, for all datasets of a run.
 
     Each dataset of the run then reads the staged tables and skips its own
@@ -48,18 +54,20 @@ def stage_raw_tables(spark: SparkSession, t: RawTables, buckets: int | None = No
     Orders and items are bucketed and sorted by ``order_id`` into the same
     number of buckets (buyers by ``customer_id``), so every later join of
     orders to their items reads matching buckets side by side instead of
-    shuffling the item table again. The staged files are intermediate data:
-    they go to a new folder in the shared work folder, and only their table
+    shuffling the item table again. Rows are dealt out by bucket before the
+    write, so each bucket is one file. The staged files are intermediate data:
+    they go to ``out``, a new folder from ``run_dir``, and only their table
     names, unique to this run, are registered in the session catalog.
+    ``drop_staged`` removes both.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = run_dir(spark, "staged")
-    run = out.rsplit("-", 1)[-1]
+    out = out or run_dir(spark, "staged")
     staged = {}
     for name, key in STAGE_KEYS.items():
-        table = f"sellerlens_staged_{name}_{run}"
+        table = _staged_name(name, out)
         (
             t.read(name)
+            .repartition(buckets, key)
             .distinct()
             .write.bucketBy(buckets, key)
             .sortBy(key)
@@ -71,6 +79,13 @@ def stage_raw_tables(spark: SparkSession, t: RawTables, buckets: int | None = No
     return staged
 
 
+def drop_staged(spark: SparkSession, out: str) -> None:
+    """Remove the tables and files that ``stage_raw_tables`` has put under ``out`` in this run."""
+    for name in STAGE_KEYS:
+        spark.sql(f"DROP TABLE IF EXISTS {_staged_name(name, out)}")
+    remove_own_dir(spark, out)
+
+
 def write_sales_datasets(
     spark: SparkSession,
     t: RawTables,
@@ -124,9 +139,20 @@ def daily_refresh(
     Orders, items and buyers are staged once without copies; then sales;
     then geocode cleaning, centroids from the written cleaned points, the
     delivery fact from the written centroids and product dimension, its
-    summary from the written fact, and the delivery alerts.
+    summary from the written fact, and the delivery alerts. The staged tables
+    are removed at the end, also when a step fails.
     """
-    staged = stage_raw_tables(spark, t)
+    work = run_dir(spark, "staged")
+    try:
+        staged = stage_raw_tables(spark, t, out=work)
+        return _report(spark, _write_all_datasets(spark, t, staged, out, as_of, open_from))
+    finally:
+        drop_staged(spark, work)
+
+
+def _write_all_datasets(
+    spark: SparkSession, t: RawTables, staged: dict[str, DataFrame], out: str, as_of: dt.date, open_from: dt.date | None
+) -> dict[str, int]:
     counts = write_sales_datasets(spark, t, out, as_of, open_from, staged)
     dim = spark.read.parquet(f"{out}/product_dim")
 
@@ -155,18 +181,28 @@ def daily_refresh(
     alerts = delivery.delivery_alerts(staged["market_orders"], staged["order_items"], as_of, deduplicated=True)
     write_parquet(alerts, f"{out}/delivery_alerts")
     counts["delivery_alerts"] = _written(spark, f"{out}/delivery_alerts", alerts).count()
-    return _report(spark, counts)
+    return counts
 
 
 # -- raw table load -------------------------------------------------------------
 
 
+def _check_values(df: DataFrame, schema: T.StructType, name: str) -> None:
+    """Fail if a column that needs a cast holds values that do not fit its declared type."""
+    types = {f.name.lower(): f.dataType for f in df.schema.fields}
+    checks = unparsable_counts(df, T.StructType([f for f in schema if types.get(f.name.lower(), f.dataType) != f.dataType]))
+    if checks:
+        broken = [c for c, n in df.agg(*checks).first().asDict().items() if n]
+        if broken:
+            raise TableLoadError(f"table {name}: values that do not parse in {', '.join(broken)}")
+
+
 def raw_table_load(spark: SparkSession, folder: str, register: bool = True) -> DataFrame:
     """Load every raw table found under ``folder`` and report what was read.
 
     Tables are found recursively and named after their files; each is read
     under its declared schema, matched by column name. A missing declared
-    column, or a text value that does not parse as its declared type, fails
+    column, or a value that does not fit its declared type, fails
     with an error naming the table. With ``register`` each table becomes a
     temporary view of its name.
     """
@@ -181,15 +217,13 @@ def raw_table_load(spark: SparkSession, folder: str, register: bool = True) -> D
             texts = [text.toDF(*[c.lstrip("\ufeff") for c in text.columns]) for text in texts]
             as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
             text = reduce(DataFrame.unionByName, [conform(text, as_text, name) for text in texts])
-            checks = unparsable_counts(text, schema)
-            if checks:
-                bad = text.agg(*checks).first().asDict()
-                broken = [c for c, n in bad.items() if n]
-                if broken:
-                    raise TableLoadError(f"table {name}: values that do not parse in {', '.join(broken)}")
+            _check_values(text, schema, name)
             df = conform(text, schema, name)
         else:
-            df = reduce(DataFrame.unionByName, [conform(spark.read.parquet(path), schema, name) for path in paths])
+            files = [spark.read.parquet(path) for path in paths]
+            for file in files:
+                _check_values(file, schema, name)
+            df = reduce(DataFrame.unionByName, [conform(file, schema, name) for file in files])
         if register:
             df.createOrReplaceTempView(name)
         first = schema.fields[0].name

@@ -44,6 +44,12 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a work folder that the calling job has made itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
@@ -70,17 +76,23 @@ def write_parquet(
     writer.parquet(path)
 
 
+ROWS_PER_CSV_FILE = 500_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Export ``df`` as UTF-8 CSV part files with a header row.
 
     Empty text is quoted and null is written as nothing, so the two stay
     apart on the way back. Leading and trailing spaces are kept (the writer
     would trim them by default, and a padded city spelling is a different
-    spelling). Timestamps are written without a zone.
+    spelling). Timestamps are written without a zone. Text may hold line
+    breaks, so a reader cannot split a file; part files are kept small instead.
     """
     (
         df.write.mode(mode)
         .option("header", "true")
+        .option("lineSep", "\n")
+        .option("maxRecordsPerFile", ROWS_PER_CSV_FILE)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
@@ -104,6 +116,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     df = (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("lineSep", "\n")
+        .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")

@@ -158,13 +158,9 @@ class RawTables:
     def read(self, name: str) -> DataFrame:
         """Table ``name`` under its declared schema.
 
-        Parquet is read with the declared schema handed to the reader, which
-        matches columns by name and skips inferring the schema from the file
-        footers; a column of another type fails the scan. ``raw_table_load``
-        is the validating load that also reports missing columns.
+        Columns are matched by name; a missing one fails the read with an
+        error that names it. ``raw_table_load`` also checks the values.
         """
-        if self.fmt == "parquet":
-            return self.spark.read.schema(RAW_TABLES[name]).parquet(self.path(name))
         return read_raw(self.spark, self.path(name), name, self.fmt)
 
     def __getattr__(self, name: str) -> DataFrame:

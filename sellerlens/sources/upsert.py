@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from sellerlens.sources.sinks import write_parquet
+from sellerlens.sources.sinks import remove_own_dir, write_parquet
 
 # Folders that begin with an underscore are invisible to readers of the table.
 _PENDING = "_pending_merge"
@@ -84,12 +84,6 @@ def finish_pending(spark: SparkSession, path: str) -> None:
     _note(spark, path)
 
 
-def _remove_own(spark: SparkSession, path: str, merge: str) -> None:
-    """Delete the work folder that this merge has made beside the table."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{merge}")
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def upsert(
     spark: SparkSession,
     path: str,
@@ -124,7 +118,7 @@ def upsert(
     touched = homes.union(batch.select(partition_col)).distinct()
     values = [row[0] for row in touched.collect()]
     if not values:
-        _remove_own(spark, path, merge)
+        remove_own_dir(spark, f"{path}/{merge}")
         return
     current = existing.where(_is_any(partition_col, values)).alias("t")
     kept = current.join(gone, _same("t", "g", key), "left_anti")
@@ -133,4 +127,4 @@ def upsert(
     emptied = [_partition_folder(partition_col, v) for v in values if v not in filled]
     _note(spark, path, merge, partition_col, emptied)
     finish_pending(spark, path)
-    _remove_own(spark, path, merge)
+    remove_own_dir(spark, f"{path}/{merge}")

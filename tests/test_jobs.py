@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from sellerlens import datasets
 from sellerlens.plans import refresh, sales
 from sellerlens.schemas import ORDERS
-from sellerlens.sources.sinks import read_csv, write_csv
+from sellerlens.sources.sinks import read_csv, run_dir, write_csv
 from sellerlens.sources.tables import RawTables, TableLoadError, read_raw
+from sellerlens.sources.upsert import read_table
 from tests.support import assert_same_rows, rows
 
 
@@ -199,3 +200,34 @@ def test_dataset_jobs_take_another_run_date(spark, sf0001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     alerts = datasets.delivery_alerts(spark, sf0001, as_of=as_of)
     assert alerts.exceptAll(delivery.delivery_alerts(t.market_orders, t.order_items, as_of)).count() == 0
+
+
+def test_csv_export_keeps_line_breaks(spark, scratch_dir):
+    # Made-up city spellings.
+    rows = [("a\nb", 1), ("a\r\nb", 2), ("a\rb", 3), ('"\n",', 4), ("\n", 5), ("plain", 6)]
+    df = spark.createDataFrame(rows, "city string, n int")
+    write_csv(df, f"{scratch_dir}/csv")
+    assert sorted(map(tuple, read_csv(spark, f"{scratch_dir}/csv", df.schema).collect())) == sorted(rows)
+
+
+def test_parquet_load_names_the_table_of_a_bad_value(spark, sf0001, scratch_dir):
+    sellers = spark.read.parquet(f"{sf0001}/order_items.parquet").limit(3)
+    sellers.withColumn("price", F.lit("made-up price")).write.parquet(f"{scratch_dir}/order_items.parquet")
+    with pytest.raises(TableLoadError, match="order_items.*price"):
+        refresh.raw_table_load(spark, scratch_dir)
+
+
+def test_missing_column_fails_the_read(spark, sf0001, scratch_dir):
+    spark.read.parquet(f"{sf0001}/order_items.parquet").drop("price").write.parquet(f"{scratch_dir}/order_items.parquet")
+    with pytest.raises(TableLoadError, match="order_items.*price"):
+        RawTables(spark, scratch_dir).order_items
+
+
+def test_staged_tables_have_one_file_per_bucket_and_go(spark, sf0001):
+    out = run_dir(spark, "staged")
+    before = {t.name for t in spark.catalog.listTables()}
+    staged = refresh.stage_raw_tables(spark, RawTables(spark, sf0001), buckets=3, out=out)
+    assert all(len(df.inputFiles()) <= 3 for df in staged.values())
+    refresh.drop_staged(spark, out)
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert read_table(spark, out) is None
