@@ -12,8 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sellerlens.functions.calendar import ntz
 from sellerlens.operators import geocode, joins
 from sellerlens.operators.joins import distinct_rows
 from sellerlens.plans import approx, delivery, dimensions, learning, quality, refresh, reports, sales
@@ -57,6 +59,13 @@ def _delivery_fact(t: RawTables) -> DataFrame:
     )
 
 
+def _delivery_routes(t: RawTables, *buyer_columns: str) -> DataFrame:
+    """The delivery fact without products, for reports on places and times."""
+    return delivery.delivery_fact(
+        t.market_orders, t.order_items, t.sellers, None, t.customers, _centroids(t), buyer_columns=buyer_columns
+    )
+
+
 # -- dimensions and sales ---------------------------------------------------
 
 
@@ -141,7 +150,7 @@ def delivery_alerts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) ->
 
 def state_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
-    return reports.state_flow_matrix(_delivery_fact(t), t.customers)
+    return reports.state_flow_matrix(_delivery_routes(t, "customer_state"))
 
 
 def seller_late_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +160,8 @@ def seller_late_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
-    return reports.seller_scorecard(_sales_fact(t), _delivery_fact(t))
+    sold = sales.sales_fact(t.market_orders, t.order_items, t.sellers, None, t.customers, OPEN_FROM, AS_OF)
+    return reports.seller_scorecard(sold, _delivery_routes(t))
 
 
 def delivery_time_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +170,7 @@ def delivery_time_quantiles_by_state(spark: SparkSession, folder: str) -> DataFr
 
 
 def distance_band_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.distance_band_delivery(_delivery_fact(tables(spark, folder)))
+    return reports.distance_band_delivery(_delivery_routes(tables(spark, folder)))
 
 
 def estimate_calibration_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +180,7 @@ def estimate_calibration_by_state_month(spark: SparkSession, folder: str) -> Dat
 
 def seller_geo_reach(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
-    return reports.seller_geo_reach(_delivery_fact(t), t.customers)
+    return reports.seller_geo_reach(_delivery_routes(t, "customer_state"))
 
 
 def open_order_backlog(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -228,7 +238,10 @@ def daily_gmv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_mtd_running_total(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return reports.seller_mtd_running_total(_sales_fact(tables(spark, folder), None, as_of), as_of)
+    t, first = tables(spark, folder), as_of.replace(day=1)
+    orders = t.market_orders.filter(F.col("order_purchase_timestamp") >= ntz(first))
+    sold = sales.sales_fact(orders, t.order_items, t.sellers, None, t.customers, first, as_of)
+    return reports.seller_mtd_running_total(sold, as_of)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,15 +127,17 @@ def delivery_fact(
     orders: DataFrame,
     items: DataFrame,
     sellers: DataFrame,
-    products: DataFrame,
+    products: DataFrame | None,
     customers: DataFrame,
     centroids: DataFrame,
     deduplicated: bool = False,
+    buyer_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """The delivery fact: one row per item of delivered orders.
 
-    ``products`` is the product dimension and ``centroids`` holds one row per
-    zip prefix. An order without items keeps one row of null item columns.
+    ``products`` is the product dimension (None leaves out the category names)
+    and ``centroids`` holds one row per zip prefix. ``buyer_columns`` names
+    further columns of the buyers to add. An order without items keeps one row of null item columns.
     ``deduplicated`` says the orders, items and buyers hold no copies already.
     """
     delivered = distinct_rows(orders.filter(F.col("order_status") == "delivered"), deduplicated)
@@ -144,9 +146,9 @@ def delivery_fact(
     delivered = with_customer(
         delivered,
         distinct_rows(
-            customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix"), deduplicated
+            customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix", *buyer_columns), deduplicated
         ),
-        ["customer_unique_id", "customer_zip_code_prefix"],
+        ["customer_unique_id", "customer_zip_code_prefix", *buyer_columns],
     )
     delivered = with_location(delivered, centroids, "customer_zip_code_prefix", "cust")
     lines = order_lines(delivered, distinct_rows(items, deduplicated, by="order_id"))
@@ -158,7 +160,8 @@ def delivery_fact(
         }
     ).withColumns({c: as_date(c) for c in [*ORDER_DATES, "shipping_limit_date"]})
     fact = with_seller(lines, sellers, ["seller_city", "seller_state", "seller_zip_code_prefix"])
-    fact = with_product(fact, products)
+    if products is not None:
+        fact = with_product(fact, products)
     fact = with_location(fact, centroids, "seller_zip_code_prefix", "seller")
     fact = fact.withColumns(
         {
@@ -166,7 +169,7 @@ def delivery_fact(
             "dlv_km": haversine_km("seller_lat", "seller_lng", "cust_lat", "cust_lng"),
         }
     )
-    return fact.select(*DELIVERY_FACT_COLUMNS)
+    return fact.select(*[c for c in DELIVERY_FACT_COLUMNS if c in fact.columns], *buyer_columns)
 
 
 def seller_delivery_summary(fact: DataFrame) -> DataFrame:

@@ -47,11 +47,9 @@ def _buyer_states(customers: DataFrame) -> DataFrame:
 # -- delivery performance -----------------------------------------------------
 
 
-def state_flow_matrix(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Seller-state to buyer-state flows of delivered items."""
-    rows = fact.filter(F.col("seller_id").isNotNull()).join(
-        _buyer_states(customers), "customer_id", "left"
-    )
+def state_flow_matrix(fact: DataFrame) -> DataFrame:
+    """Seller-state to buyer-state flows of delivered items; ``fact`` carries ``customer_state``."""
+    rows = fact.filter(F.col("seller_id").isNotNull())
     return rows.groupBy("seller_state", "customer_state").agg(
         F.count(F.lit(1)).alias("items"),
         F.count_distinct("order_id").alias("orders"),
@@ -161,11 +159,9 @@ def estimate_calibration_by_state_month(orders: DataFrame, customers: DataFrame)
     )
 
 
-def seller_geo_reach(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Buyer states served and distance spread of each seller's delivered items."""
-    rows = fact.filter(F.col("seller_id").isNotNull()).join(
-        _buyer_states(customers), "customer_id", "left"
-    )
+def seller_geo_reach(fact: DataFrame) -> DataFrame:
+    """Buyer states served and distance spread of each seller's items; ``fact`` carries ``customer_state``."""
+    rows = fact.filter(F.col("seller_id").isNotNull())
     return rows.groupBy("seller_id").agg(
         F.count_distinct("customer_state").alias("buyer_states"),
         F.count(F.lit(1)).alias("items"),
@@ -390,12 +386,13 @@ def seller_mtd_running_total(sales_fact: DataFrame, as_of: dt.date) -> DataFrame
     daily = rows.groupBy("seller_id", as_date("order_purchase_timestamp").alias("day")).agg(
         F.sum("price").alias("_rev")
     )
-    calendar = rows.select("seller_id").distinct().select(
-        "seller_id", F.explode(F.sequence(day(first), day(as_of))).alias("day")
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", "_rev"))).alias("_by_day")
+    calendar = daily.groupBy("seller_id").agg(by_day).select(
+        "seller_id", "_by_day", F.explode(F.sequence(day(first), day(as_of))).alias("day")
     )
     zero = F.lit(0).cast("decimal(22,2)")
-    filled = calendar.join(daily, ["seller_id", "day"], "left").withColumn(
-        "day_revenue", F.coalesce("_rev", zero)
+    filled = calendar.select(
+        "seller_id", "day", F.coalesce(F.try_element_at("_by_day", F.col("day")), zero).alias("day_revenue")
     )
     w = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select(
@@ -498,20 +495,15 @@ def basket_size_distribution(orders: DataFrame, items: DataFrame) -> DataFrame:
 def seller_alert_summary(alerts: DataFrame) -> DataFrame:
     """Per seller: alerted orders and the number of orders under each alert reason.
 
-    The reasons are fixed, so the pivot needs no pass to discover its columns.
+    Alerts are first reduced to one row per seller and order, then counted.
     """
-    rows = alerts.filter(F.col("seller_id").isNotNull())
-    per_reason = rows.groupBy("seller_id").pivot("reason", list(ALERT_REASONS)).agg(
-        F.count_distinct("order_id")
+    orders = alerts.filter(F.col("seller_id").isNotNull()).groupBy("seller_id", "order_id").agg(
+        F.max("days_late").alias("days_late"), *[F.bool_or(F.col("reason") == r).alias(r) for r in ALERT_REASONS]
     )
-    totals = rows.groupBy("seller_id").agg(
-        F.count_distinct("order_id").alias("alerted_orders"), F.max("days_late").alias("max_days_late")
-    )
-    return totals.join(per_reason, "seller_id").select(
-        "seller_id",
-        "alerted_orders",
-        "max_days_late",
-        *[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(r) for r in ALERT_REASONS],
+    return orders.groupBy("seller_id").agg(
+        F.count("order_id").alias("alerted_orders"),
+        F.max("days_late").alias("max_days_late"),
+        *[F.count_if(r).alias(r) for r in ALERT_REASONS],
     )
 
 

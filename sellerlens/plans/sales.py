@@ -85,7 +85,7 @@ def sales_fact(
     orders: DataFrame,
     items: DataFrame,
     sellers: DataFrame,
-    products: DataFrame,
+    products: DataFrame | None,
     customers: DataFrame,
     open_from: dt.date,
     as_of: dt.date,
@@ -93,7 +93,7 @@ def sales_fact(
 ) -> DataFrame:
     """The sales fact: one row per order item of the kept orders.
 
-    ``products`` is the product dimension (both category names). Identical
+    ``products`` is the product dimension (both category names; None leaves them out). Identical
     input copies count once; an order without items keeps one row of nulls.
     ``deduplicated`` says the orders, items and buyers hold no copies already.
     """
@@ -120,11 +120,12 @@ def sales_fact(
         }
     )
     fact = with_seller(lines, sellers, ["seller_city", "seller_state"])
-    fact = with_product(fact, products)
+    if products is not None:
+        fact = with_product(fact, products)
     fact = fact.withColumns(calendar_parts("order_purchase_timestamp")).withColumn(
         "price2", F.col("price") + F.col("freight_value")
     )
-    return fact.select(*SALES_FACT_COLUMNS)
+    return fact.select(*[c for c in SALES_FACT_COLUMNS if c in fact.columns])
 
 
 def seller_sales_summary(fact: DataFrame) -> DataFrame:
