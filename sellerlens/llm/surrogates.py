@@ -10,7 +10,9 @@ It keeps the form: separators, letter case, country codes and top-level
 domains stay; digits become digits and letters become letters of the same
 script; names keep their title, gender and script. Replacements are checked
 over the whole corpus: where two originals would share one, or one would be a
-real value from the texts, it is drawn again.
+real value from the texts, it is drawn again. Each further draw has more room:
+names get longer at once, other values by one character every eighth draw, so
+however many originals there are, each finds a replacement.
 
 Everything runs as column expressions and joins. A null text stays null, and
 repeated rows are treated alike.
@@ -42,7 +44,7 @@ SURNAME = {
 _TITLE = "|".join(t for titles in TITLES.values() for t in sorted(titles, key=len, reverse=True))
 _NAME = r"\p{Lu}\p{Ll}[\p{L}'’-]*"
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){1,126}",
     "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? (?:{_NAME}(?: {_NAME})?|\p{{Lu}}{{2,}}(?: \p{{Lu}}{{2,}})?)(?!\p{{L}})",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d)",
@@ -79,13 +81,15 @@ def _replacement(key: str, attempt: Column) -> Column:
             .otherwise(c)
         )
 
-    masked = F.array_join(F.transform(F.split("body", ""), letter), "")
+    longer = F.slice(n, F.lit(33), F.floor(attempt / 8).cast("int"))
+    more = F.transform(longer, lambda v: F.when(F.col("kind") == "email", F.char(v % 26 + 97)).otherwise((v % 10).cast("string")))
+    masked = F.array_join(F.concat(F.transform(F.split("body", ""), letter), more), "")
     octets = F.array_join(F.transform(F.slice(n, 1, 4), lambda v: (v % 254 + 1).cast("string")), ".")
     out = F.when(F.col("kind") == "ip", octets)
     for group, names in GIVEN.items():
-        # A second draw and later ones join two names.
-        first, second = _pick(names, n[0]), _pick(names, n[1] * 256 + n[2])
-        out = out.when(F.col("kind") == f"given-{group}", F.lower(F.when(attempt == 0, first).otherwise(F.concat_ws("-", first, second))))
+        # A second draw joins two names, a third one three.
+        joined = F.array_join(F.transform(F.slice(n, F.lit(1), attempt + 1), lambda v: _pick(names, v)), "-")
+        out = out.when(F.col("kind") == f"given-{group}", F.lower(joined))
     for script, (heads, middles, ends) in SURNAME.items():
         middle = F.array_join(F.transform(F.slice(n, F.lit(2), attempt + 1), lambda v: _pick(middles, v)), "")
         out = out.when(F.col("kind") == f"surname-{script}", F.lower(F.concat(_pick(heads, n[0]), middle, _pick(ends, n[63]))))
@@ -135,7 +139,7 @@ def distinct_replacements(parts: DataFrame, key: str) -> DataFrame:
 
 
 def _shown_again(shown: Column, new: Column) -> Column:
-    """``new`` in the spelling of ``shown``: its separators and its capitals."""
+    """``new`` in the spelling of ``shown``: its separators and its capitals; what is longer follows at the end."""
     chars = F.split(shown, "")
 
     def place(c: Column, i: Column) -> Column:
@@ -143,7 +147,8 @@ def _shown_again(shown: Column, new: Column) -> Column:
         fresh = F.substr(new, at, F.lit(1))
         return F.when(~c.rlike(r"[\p{L}\p{N}]"), c).when(c.rlike(r"\p{Lu}"), F.upper(fresh)).otherwise(fresh)
 
-    return F.array_join(F.transform(chars, place), "")
+    extra = F.substr(new, F.length(F.regexp_replace(shown, r"[^\p{L}\p{N}]", "")) + 1)
+    return F.concat(F.array_join(F.transform(chars, place), ""), extra)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
