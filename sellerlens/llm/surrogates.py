@@ -174,6 +174,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .agg(F.concat(F.first("title"), whole).alias("made"))
     )
     by_row = held.join(made, "entity").groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("entity", "made"))).alias("_made"))
+    # Read back from files, the join below can split the rows of a text with very many copies.
+    by_row = store(by_row, "replacements")
     changed = F.array_join(F.zip_with(gaps, found, lambda g, f: F.concat(g, F.coalesce(F.try_element_at("_made", f), f))), "")
     read = F.aggregate(F.zip_with(gaps, found, lambda g, f: F.length(g) + F.length(f)), F.lit(0), lambda s, x: s + x)
     rest = F.substr("text", read + 1)
