@@ -43,15 +43,38 @@ SURNAME = {
 }
 _TITLE = "|".join(t for titles in TITLES.values() for t in sorted(titles, key=len, reverse=True))
 _NAME = r"\p{Lu}\p{Ll}[\p{L}'’-]*"
+_IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+# A digit of a telephone number with what may stand before it; an IP address is no part of the number.
+_DIGIT = rf"\)?(?:[ -](?!{_IP})|\.)?\(?\d"
+# How many digits follow the country code, where all numbers of a country (or all its mobile numbers) have the same.
+_LENGTHS = {
+    9: r"31|33|34|41|48|56|351|375|380",
+    10: r"1|7|44|52|57|58|49(?=\D{0,2}1[67])",
+    11: r"49(?=\D{0,2}15)",
+}
+# Complete forms come first, so that a number ends before the next one.
+_ABROAD = "|".join(
+    [rf"(?:{codes})(?: ?\(0\))?(?:{_DIGIT}){{{n}}}(?!\d)" for n, codes in _LENGTHS.items()]
+    + [
+        r"\d{8,15}(?!\d)",
+        r"\d{1,3}(?: ?\(0\))?[ .-]?\(?\d{1,5}\)?[ .-]\d{6,9}(?:-\d{1,4})?(?!\d)",
+        rf"\d{{1,3}}(?:{_DIGIT}){{10}}(?!\d)",
+        rf"\d{{1,3}}(?:(?:[ -](?!{_IP})|\.)?\(?\d{{1,4}}\)?){{2,5}}(?!\d)",
+    ]
+)
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){1,126}",
     "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? (?:{_NAME}(?: {_NAME})?|\p{{Lu}}{{2,}}(?: \p{{Lu}}{{2,}})?)(?!\p{{L}})",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d)",
-    "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
+    # Only some issuers have cards of more than 16 digits.
+    "card": r"(?<![\p{L}\p{N}])(?:\d{13,19}|(?:5[0678]|6[237])\d\d(?:[ -]\d{4}){3}[ -]\d{1,3}|\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\p{L}\p{N}])",
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\d)",
+    "phone": rf"(?<![\p{{L}}\p{{N}}])(?:\+(?:{_ABROAD})|\(\d{{3}}\) ?\d{{3}}[ .-]\d{{4}}|\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}})(?!\d)",
 }
+# Card numbers in any other groups, as long as no group begins a value of its own.
+_OWN = "|".join(PATTERNS[kind] for kind in ("ip", "card", "ssn", "phone"))
+PATTERNS["card, grouped"] = rf"(?<![\p{{L}}\p{{N}}])\d(?:(?:[ -](?!{_OWN}))?\d){{12,18}}(?![\p{{L}}\p{{N}}])"
 ANY = "|".join(PATTERNS.values())
 # A cheap test that every text with a match passes.
 HINT = rf"[0-9@]|{_TITLE}"
@@ -103,7 +126,7 @@ def entity_parts(entities: DataFrame) -> DataFrame:
     ``body`` its letters and digits in lower case.
     """
     e = F.col("entity")
-    kind = F.coalesce(*(F.when(e.rlike(rf"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()), F.lit("other"))
+    kind = F.coalesce(*(F.when(e.rlike(rf"^(?:{p})$"), F.lit(k.split(",")[0])) for k, p in PATTERNS.items()), F.lit("other"))
     stem = F.when(F.col("type") == "phone", F.regexp_extract(e, r"^\+\d{1,3}(?=\D)", 0)).when(F.col("type") == "iban", F.substr(e, F.lit(1), F.lit(2))).otherwise("")
     tail = F.when(F.col("type") == "email", F.regexp_extract(e, r"\.[^.]*$", 0)).otherwise("")
     script = F.when(e.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
