@@ -6,8 +6,8 @@ from a keyed hash of the original, so the same person or number gets the same
 replacement in every document and spelling (letter case, separators, with or
 without a first name), while only the holder of the key can repeat the draw.
 
-It keeps the form: separators, letter case, country codes and top-level
-domains stay; digits become digits and letters become letters of the same
+It keeps the form: separators, letter case, country codes, leading zeros of
+telephone numbers and top-level domains stay; digits become digits and letters become letters of the same
 script; names keep their title, gender and script. Replacements are checked
 over the whole corpus: where two originals would share one, or one would be a
 real value from the texts, it is drawn again. Each further draw has more room:
@@ -62,6 +62,18 @@ _ABROAD = "|".join(
         rf"\d{{1,3}}(?:(?:[ -](?!{_IP})|\.)?\(?\d{{1,4}}\)?){{2,5}}(?!\d)",
     ]
 )
+# Numbers as dialled within a country: after a leading 0, or nine digits from 6 on. The latter also
+# look like amounts, which have a currency, decimals or a group more or less beside them.
+_INLAND = "|".join(
+    [
+        r"0[1-9](?:[ .-]\d\d){4}(?!\d)",
+        r"0[1-9]\d\)?[ -]\d{4}[ -]\d{4}(?!\d)",
+        r"0[1-9]\d\d\)?[ -]\d{3}[ -]\d{3,4}(?!\d)",
+        r"0[1-9]\d{1,3}\)?(?: ?[/-] ?| )(?:\d{5,8}(?:-\d{1,4})?|\d{3}[ -]\d\d[ -]\d\d|\d\d(?:[ -]\d\d){2,3})(?!\d)",
+        r"[6-9]\d\d(?: \d\d){3}(?!\d)",
+        r"(?<![$€£] ?)(?<!(?<!\d[ -]?)\d{1,3} )[6-9]\d\d(?: \d{3} \d{3}|-\d{3}-\d{3})(?![.,]?\d| \d{3}(?! ?\d)| ?(?:[$€£%]|EUR|USD|[Ee]uro|[Dd][oó]l))",
+    ]
+)
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){1,126}",
     "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? (?:{_NAME}(?: {_NAME})?|\p{{Lu}}{{2,}}(?: \p{{Lu}}{{2,}})?)(?!\p{{L}})",
@@ -70,7 +82,7 @@ PATTERNS = {
     # Only some issuers have cards of more than 16 digits.
     "card": r"(?<![\p{L}\p{N}])(?:\d{13,19}|(?:5[0678]|6[237])\d\d(?:[ -]\d{4}){3}[ -]\d{1,3}|\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\p{L}\p{N}])",
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}])",
-    "phone": rf"(?<![\p{{L}}\p{{N}}])(?:\+(?:{_ABROAD})|\(\d{{3}}\) ?\d{{3}}[ .-]\d{{4}}|\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}})(?!\d)",
+    "phone": rf"(?<![\p{{L}}\p{{N}}])(?:\+(?:{_ABROAD})|\(\d{{3}}\) ?\d{{3}}[ .-]\d{{4}}|\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}|(?<!\d[.,:/-])(?:{_INLAND}))(?!\d)",
 }
 # Card numbers in any other groups, as long as no group begins a value of its own.
 _OWN = "|".join(PATTERNS[kind] for kind in ("ip", "card", "ssn", "phone"))
@@ -127,7 +139,7 @@ def entity_parts(entities: DataFrame) -> DataFrame:
     """
     e = F.col("entity")
     kind = F.coalesce(*(F.when(e.rlike(rf"^(?:{p})$"), F.lit(k.split(",")[0])) for k, p in PATTERNS.items()), F.lit("other"))
-    stem = F.when(F.col("type") == "phone", F.regexp_extract(e, r"^\+\d{1,3}(?=\D)", 0)).when(F.col("type") == "iban", F.substr(e, F.lit(1), F.lit(2))).otherwise("")
+    stem = F.when(F.col("type") == "phone", F.regexp_extract(e, r"^(?:\+\d{1,3}(?=\D)|0)", 0)).when(F.col("type") == "iban", F.substr(e, F.lit(1), F.lit(2))).otherwise("")
     tail = F.when(F.col("type") == "email", F.regexp_extract(e, r"\.[^.]*$", 0)).otherwise("")
     script = F.when(e.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     gender = F.when(e.rlike(rf"^(?:{'|'.join(TITLES['f'])})\b"), "f").otherwise("m")
