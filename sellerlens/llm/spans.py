@@ -6,14 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def pieces(text: Column, pattern: str, group: int = 0) -> tuple[Column, Column]:
+def pieces(text: Column, pattern: str | Column, group: int = 0) -> tuple[Column, Column]:
     """The matches of ``pattern`` in a text and the text before each, as two arrays.
 
     Matches are leftmost and do not overlap. ``group`` picks a group of the
     pattern instead of the match. ``\\G`` ties every match to the end of the one
     before, so a text is gone through once.
     """
-    whole = F.lit(rf"\G((?s:.*?))({pattern})")
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    whole = F.concat(F.lit(r"\G((?s:.*?))("), pattern, F.lit(")"))
     return F.regexp_extract_all(text, whole, F.lit(2 + group)), F.regexp_extract_all(text, whole, F.lit(1))
 
 

@@ -1,7 +1,8 @@
 """Replaces personal data in texts by made-up data of the same kind.
 
 E-mail addresses, telephone, card, bank account and social security numbers,
-IP addresses and names after a title are found by pattern. A replacement is drawn
+IP addresses and names after a title are found by pattern; the names are then
+replaced wherever else the same text has them. A replacement is drawn
 from a keyed hash of the original, so the same person or number gets the same
 replacement in every document and spelling (letter case, separators, with or
 without a first name), while only the holder of the key can repeat the draw.
@@ -28,13 +29,16 @@ from sellerlens.llm.staging import store
 
 TITLES = {
     "m": ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Don", "г-н", "господин"),
-    "f": ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Doña", "г-жа", "госпожа"),
+    "f": ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Doña", "г-жа", "госпожа", "Dra", "Doctora", "Profesora", "Professorin"),
+    "n": ("Dr", "Prof", "Doctor", "Doktor", "Docteur", "Professor", "Professeur", "Profesor", "доктор", "профессор"),
 }
 GIVEN = {
     "m-latin": "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leon Martin Nils Oscar Paul Robert Simon Tom Victor",
     "f-latin": "Anna Berta Clara Diana Emma Flora Greta Helen Irene Julia Karin Laura Maria Nina Olga Paula Rosa Sofia Tessa Vera",
+    "n-latin": "Alex Andrea Charlie Chris Dominique Eden Jean Kim Luca Maxime Nico Noa Robin Sam Sascha Toni",
     "m-cyrillic": "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Максим Павел Роман Степан",
     "f-cyrillic": "Анна Вера Галина Дарья Елена Зоя Ирина Ксения Мария Нина Ольга Полина",
+    "n-cyrillic": "Валя Женя Мика Саша Слава Шура",
 }
 # Surnames are made of beginnings, middles and endings.
 SURNAME = {
@@ -42,7 +46,10 @@ SURNAME = {
     "cyrillic": ("Бар Вол Гор Дан Зар Кор Лаб Мор Нор Пал Рос Сав", "а е и о ан ен ин ар", "ков лев нин ров син шин"),
 }
 _TITLE = "|".join(t for titles in TITLES.values() for t in sorted(titles, key=len, reverse=True))
-_NAME = r"\p{Lu}\p{Ll}[\p{L}'’-]*"
+# "Herr Prof. Dr. " and the like.
+_TITLES = rf"(?:{_TITLE})\.? (?:(?:{'|'.join(TITLES['n'])})\.? )*+"
+# The 's of "Smith's" is no part of the name.
+_NAME = r"\p{Lu}\p{Ll}\p{L}*(?:['’-](?!s(?!\p{L}))\p{L}+)*"
 _IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 # A digit of a telephone number with what may stand before it; an IP address is no part of the number.
 _DIGIT = rf"\)?(?:[ -](?!{_IP})|\.)?\(?\d"
@@ -76,7 +83,7 @@ _INLAND = "|".join(
 )
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){1,126}",
-    "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? (?:{_NAME}(?: {_NAME})?|\p{{Lu}}{{2,}}(?: \p{{Lu}}{{2,}})?)(?!\p{{L}})",
+    "name": rf"(?<!\p{{L}}){_TITLES}(?:{_NAME}(?: {_NAME})?|\p{{Lu}}{{2,}}(?: \p{{Lu}}{{2,}})?)(?!\p{{L}})",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d)",
     # Only some issuers have cards of more than 16 digits.
@@ -142,8 +149,10 @@ def entity_parts(entities: DataFrame) -> DataFrame:
     stem = F.when(F.col("type") == "phone", F.regexp_extract(e, r"^(?:\+\d{1,3}(?=\D)|0)", 0)).when(F.col("type") == "iban", F.substr(e, F.lit(1), F.lit(2))).otherwise("")
     tail = F.when(F.col("type") == "email", F.regexp_extract(e, r"\.[^.]*$", 0)).otherwise("")
     script = F.when(e.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(e.rlike(rf"^(?:{'|'.join(TITLES['f'])})\b"), "f").otherwise("m")
-    words = F.split(e, " ")
+    gender = F.lit("m")
+    for g in ("n", "f"):
+        gender = F.when(e.rlike(rf"^(?:{'|'.join(TITLES[g])})(?!\p{{L}})"), g).otherwise(gender)
+    words = F.split(F.regexp_replace(e, f"^{_TITLES}", ""), " ")
 
     def part(kind: Column, stem: Column, shown: Column, tail: Column) -> Column:
         body = F.when(kind == "ip", shown).otherwise(F.lower(F.regexp_replace(shown, r"[^\p{L}\p{N}]", "")))
@@ -151,11 +160,15 @@ def entity_parts(entities: DataFrame) -> DataFrame:
 
     none = F.lit("")
     surname = part(F.concat(F.lit("surname-"), script), none, F.element_at(words, -1), none)
-    given = part(F.concat_ws("-", F.lit("given"), gender, script), none, F.get(words, F.lit(1)), none)
+    given = part(F.concat_ws("-", F.lit("given"), gender, script), none, F.get(words, F.lit(0)), none)
     middle = F.substr(e, F.length(stem) + 1, F.length(e) - F.length(stem) - F.length(tail))
-    parts = F.when(F.col("type") == "name", F.when(F.size(words) > 2, F.array(given, surname)).otherwise(F.array(surname)))
+    parts = F.when(F.col("type") == "name", F.when(F.size(words) > 1, F.array(given, surname)).otherwise(F.array(surname)))
     parts = parts.otherwise(F.array(part(F.col("type"), stem, middle, tail)))
-    return entities.withColumn("type", kind).select("entity", F.posexplode(parts).alias("place", "part")).select("entity", "place", "part.*")
+    parts = entities.withColumn("type", kind).select("entity", F.posexplode(parts).alias("place", "part")).select("entity", "place", "part.*")
+    # A given name after a neutral title has the gender that it has after others.
+    known = parts.where(F.col("kind").rlike("^given-[mf]")).groupBy("body").agg(F.min("kind").alias("known"))
+    kind = F.when(F.col("kind").startswith("given-n"), F.coalesce("known", "kind")).otherwise(F.col("kind"))
+    return parts.join(known, "body", "left").select("entity", "place", kind.alias("kind"), "stem", "body", "tail", "shown")
 
 
 def distinct_replacements(parts: DataFrame, key: str) -> DataFrame:
@@ -186,36 +199,55 @@ def _shown_again(shown: Column, new: Column) -> Column:
     return F.concat(F.array_join(F.transform(chars, place), ""), extra)
 
 
+def _as_name(shown: Column, new: Column) -> Column:
+    """``new`` with capitals as in ``shown``."""
+    return F.when(shown.rlike(r"^\p{Lu}{2,}$"), F.upper(new)).otherwise(F.initcap(new))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with made-up personal data in ``text``, plus ``n_replaced``, the number of places.
 
     ``key`` is the secret that fixes the replacements.
     """
     docs = docs.drop("n_replaced")
+    columns = docs.columns
     row = F.xxhash64("text").alias("_row")
     found, gaps = spans.pieces(F.col("text"), ANY)
     hinted = F.col("text").rlike(HINT)
     held = store(docs.where(hinted).select(row, F.explode(F.array_distinct(found)).alias("entity")).distinct(), "entities")
     parts = store(entity_parts(held.select("entity").distinct()), "parts")
     name = F.col("kind").rlike("^(given|surname)")
-    capital = F.when(F.col("shown").rlike(r"^\p{Lu}{2,}$"), F.upper("new")).otherwise(F.initcap("new"))
-    shown = F.when(name, capital).when(F.col("kind") == "ip", F.col("new")).otherwise(_shown_again(F.col("shown"), F.col("new")))
-    title = F.when(name, F.concat(F.substring_index("entity", " ", 1), F.lit(" "))).otherwise("")
+    shown = F.when(name, _as_name(F.col("shown"), F.col("new"))).when(F.col("kind") == "ip", F.col("new")).otherwise(_shown_again(F.col("shown"), F.col("new")))
+    title = F.when(name, F.regexp_extract("entity", f"^{_TITLES}", 0)).otherwise("")
+    called = F.when(name, F.struct(F.lower("shown").alias("word"), "kind", "new"))
     whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "text"))), lambda p: p["text"]), " ")
     made = (
         parts.join(distinct_replacements(parts, key), ["kind", "stem", "body"])
-        .select("entity", "place", F.concat("stem", shown, "tail").alias("text"), title.alias("title"))
+        .select("entity", "place", F.concat("stem", shown, "tail").alias("text"), title.alias("title"), called.alias("called"))
         .groupBy("entity")
-        .agg(F.concat(F.first("title"), whole).alias("made"))
+        .agg(F.concat(F.first("title"), whole).alias("made"), F.collect_list("called").alias("called"))
+    )
+    by_row = held.join(made, "entity").groupBy("_row").agg(
+        F.map_from_entries(F.collect_list(F.struct("entity", "made"))).alias("_made"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("called")))).alias("_called"),
     )
-    by_row = held.join(made, "entity").groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("entity", "made"))).alias("_made"))
     # Read back from files, the join below can split the rows of a text with very many copies.
     by_row = store(by_row, "replacements")
-    changed = F.array_join(F.zip_with(gaps, found, lambda g, f: F.concat(g, F.coalesce(F.try_element_at("_made", f), f))), "")
+    # A word that is both a given name and a surname in a text counts as the surname, which sorts last.
+    last = F.filter("_called", lambda c, i: ~c["word"].eqNullSafe(F.get("_called", i + 1)["word"]))
+    by_row = by_row.select("_row", "_made", F.map_from_entries(F.transform(last, lambda c: F.struct(c["word"], c["new"]))).alias("_names"))
+    docs = docs.withColumn("_row", row).join(by_row, "_row", "left")
+    # The names found after titles are also replaced where they stand alone, longer ones first.
+    words = F.array_join(F.sort_array(F.map_keys("_names"), asc=False), "|")
+    alone = F.when(F.size("_names") > 0, F.concat(F.lit(r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), words, F.lit(r")(?![\p{L}\p{N}])")))
+    found, gaps = spans.pieces(F.col("text"), F.concat(F.lit(ANY), F.coalesce(alone, F.lit(""))))
+
+    def made_up(f: Column) -> Column:
+        return F.coalesce(F.try_element_at("_made", f), _as_name(f, F.try_element_at("_names", F.lower(f))), f)
+
+    changed = F.array_join(F.zip_with(gaps, found, lambda g, f: F.concat(g, made_up(f))), "")
     read = F.aggregate(F.zip_with(gaps, found, lambda g, f: F.length(g) + F.length(f)), F.lit(0), lambda s, x: s + x)
     rest = F.substr("text", read + 1)
     text = F.when(F.col("_made").isNotNull(), F.concat(changed, rest)).otherwise(F.col("text"))
     places = F.when(F.col("_made").isNotNull(), F.size(found)).otherwise(0).cast("long")
-    return docs.withColumn("_row", row).join(by_row, "_row", "left").select(
-        *(text.alias(c) if c == "text" else F.col(c) for c in docs.columns), places.alias("n_replaced")
-    )
+    return docs.select(*(text.alias(c) if c == "text" else F.col(c) for c in columns), places.alias("n_replaced"))
