@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm import leak_search, line_dedup, mixing, ngram_join, quality_rules, repeat_removal, secret_scan, surrogates, toxicity
+from sellerlens.llm import (
+    leak_search, line_dedup, mixing, ngram_join, quality_rules, repeat_removal, secret_scan, surrogates, toxicity, vector_codes,
+    whitening,
+)
+from sellerlens.llm.spreading import join_values
+from sellerlens.llm.staging import store
+from sellerlens.llm.vectors import is_finite, on_grid
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +98,37 @@ def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with made-up personal data in place of what they hold."""
     docs = _documents(spark, folder).select("doc_id", "text")
     return surrogates.replace_personal_data(docs, spark.conf.get("sellerlens.surrogate.key", "sellerlens"))
+
+
+def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors that have numbers in all places."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet").where(is_finite("embedding"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as a code of eight bytes, with the error that this makes, alone and summed over its label."""
+    vectors = _embeddings(spark, folder).select("vec_id", "label", on_grid("embedding", 4096).alias("vector"))
+    vectors = store(vectors, "vectors")
+    codebooks = vector_codes.fit(vectors, "vector", order="vec_id")
+    if codebooks is None:
+        codes = vectors.select("vec_id", "label", F.lit(None).cast("binary").alias("code"), F.lit(0).cast("long").alias("error"))
+        digest = None
+    else:
+        codes = store(vector_codes.encode(vectors, "vector", codebooks), "codes")
+        digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    sums = codes.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
+    return join_values(codes, sums, ["label"], "n").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).cast("string").alias("codebooks_sha256")
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of each vector, one row for each, with what they explain."""
+    vectors = _embeddings(spark, folder).select("vec_id", on_grid("embedding", 64, 1_000_000).alias("vector"))
+    found, fit = whitening.whiten(vectors, "vector")
+    explained = F.array(*(F.lit(float(e)) for e in fit.explained)) if fit else F.array().cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened")).select(
+        "vec_id", (F.col("k") + 1).alias("component"), F.lit(fit.n if fit else 0).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened", explained[F.col("k")].alias("explained"),
+        F.lit(fit.identity_error if fit else 0.0).alias("identity_error"),
+    )
