@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens.llm import (
-    leak_search, line_dedup, mixing, ngram_join, quality_rules, repeat_removal, secret_scan, surrogates, toxicity, vector_codes,
-    whitening,
+    leak_search, line_dedup, mixing, ngram_join, odd_sketches, quality_rules, repeat_removal, secret_scan, surrogates, toxicity,
+    vector_codes, whitening,
 )
 from sellerlens.llm.spreading import join_values
 from sellerlens.llm.staging import store
@@ -50,6 +50,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similar_documents(_documents(spark, folder))
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of each document, and whether it is the one to keep."""
+    found = odd_sketches.near_duplicates(_documents(spark, folder))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def repeat_free_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes that each document loses because they also occur elsewhere, and a digest of the rest."""
     docs = _documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
