@@ -8,7 +8,7 @@ raw points of a zip in one place: one hot zip costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerlens.functions.geo import haversine_km
@@ -191,3 +191,46 @@ def centroid_drift(plain: DataFrame, robust: DataFrame) -> DataFrame:
         "kept",
         "dropped",
     )
+
+
+def _starts(text: str) -> Column:
+    """One row for each start of a text, of one character or more."""
+    return F.explode(F.transform(F.sequence(F.lit(1), F.length(text)), lambda n: F.left(text, n)))
+
+
+def fill_locations(zips: DataFrame, centroids: DataFrame) -> DataFrame:
+    """A location for each value of column ``zip``, borrowed from its neighbours if it has none of its own.
+
+    Zip prefixes that start alike lie near each other. A zip without a
+    centroid gets the mean of all centroids that share its longest start with
+    any; ``matched`` is the length of that start, or of the whole zip where it
+    has its own centroid. Values that lost their leading zeros are looked up
+    with them. Where not even the first character is known, the location is
+    null and ``matched`` 0.
+
+    Starts are matched by an equality join, one row for each length, so the
+    work grows with the number of distinct zips.
+    """
+    known = centroids.select(F.col(ZIP).alias("sought"), F.col(LAT).alias("own_lat"), F.col(LNG).alias("own_lng"))
+    shared = known.withColumn("start", _starts("sought")).groupBy("start").agg(
+        F.avg("own_lat").alias("lat"), F.avg("own_lng").alias("lng")
+    )
+    padded = F.when(F.length("zip") < 5, F.lpad("zip", 5, "0")).otherwise(F.col("zip"))
+    wanted = zips.where("zip IS NOT NULL").select("zip").distinct().withColumn("sought", padded)
+    longest = (
+        wanted.withColumn("start", _starts("sought"))
+        .join(shared, "start")
+        .groupBy("zip")
+        .agg(F.max(F.struct(F.length("start").alias("matched"), "lat", "lng")).alias("best"))
+    )
+    own = F.col("own_lat").isNotNull()
+    return (
+        wanted.join(known, "sought", "left")
+        .join(longest, "zip", "left")
+        .select(
+            "zip",
+            F.when(own, F.col("own_lat")).otherwise(F.col("best.lat")).alias("lat"),
+            F.when(own, F.col("own_lng")).otherwise(F.col("best.lng")).alias("lng"),
+            F.when(own, F.length("sought")).otherwise(F.coalesce("best.matched", F.lit(0))).alias("matched"),
+        )
+    )
