@@ -18,7 +18,10 @@ from pyspark.sql import types as T
 from sellerlens.functions.calendar import ntz
 from sellerlens.operators import geocode, joins
 from sellerlens.operators.joins import distinct_rows
-from sellerlens.plans import approx, delivery, dimensions, learning, quality, refresh, reports, sales
+from sellerlens.plans import (
+    approx, deadlines, delivery, dimensions, learning, notifications, quality, refresh, repair, reports, sales,
+    supply,
+)
 from sellerlens.schemas import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, RAW_TABLES
 from sellerlens.sources.sinks import run_dir
 from sellerlens.sources.tables import RawTables
@@ -515,3 +518,44 @@ def seller_alert_history(spark: SparkSession, folder: str, as_of: dt.date = AS_O
     t = tables(spark, folder)
     start = as_of - dt.timedelta(days=HISTORY_DAYS - 1)
     return delivery.seller_alert_history(t.market_orders, t.order_items, start, as_of)
+
+
+# -- places and supply ------------------------------------------------------------------------
+
+
+def zip_location_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """A location for every buyer and seller zip, so that deliveries there get a distance too."""
+    t = tables(spark, folder)
+    zips = t.customers.select(F.col("customer_zip_code_prefix").alias("zip"))
+    zips = zips.unionByName(t.sellers.select(F.col("seller_zip_code_prefix").alias("zip")))
+    return geocode.fill_locations(zips, _centroids(t))
+
+
+def category_supply_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How far goods of each category travel to each buyer zip, and how near a seller of it is."""
+    t = tables(spark, folder)
+    return supply.category_supply_gaps(t.market_orders, t.order_items, t.products, t.customers, t.sellers, _centroids(t))
+
+
+# -- alerts over time -------------------------------------------------------------------------
+
+
+def alert_notifications(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """All notifications after one run for each day of the week that ends on ``as_of``, written under ``out``."""
+    t = tables(spark, folder)
+    out = out or run_dir(spark, "alert_notifications")
+    for back in reversed(range(HISTORY_DAYS)):
+        notifications.notify_sellers(spark, t.market_orders, t.order_items, as_of - dt.timedelta(days=back), out)
+    return notifications.notifications(spark, out)
+
+
+def seller_sla_breach_forecast(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Late handovers to expect of each seller in the week after ``as_of``."""
+    t = tables(spark, folder)
+    return deadlines.seller_sla_breach_forecast(t.market_orders, t.order_items, as_of)
+
+
+def raw_feed_repair(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Values of the raw tables that were misspelt; the repaired tables are written under ``out``."""
+    t = tables(spark, folder)
+    return repair.repair_feed(spark, {name: t.read(name) for name in repair.FIELDS}, out or run_dir(spark, "repaired"))
