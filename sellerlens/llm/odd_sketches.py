@@ -48,6 +48,7 @@ KEYS, JOINED = 40, 4
 ELECTED = 3
 BITS = 2048
 SAMPLE = 1024
+BLOCK = 512
 _draw = np.random.Generator(np.random.PCG64(80))
 PLACE = _draw.integers(1, 2**63, SHINGLE, dtype=U) | U(1)
 FACTOR = _draw.integers(1, 2**63, KEYS * JOINED, dtype=U) | U(1)
@@ -132,7 +133,8 @@ def _may_link(x: str, y: str) -> Column:
     sizes = F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")
     # Sets that share SHARED of OF differ in this many shingles, of which the samples hold one in 2**level.
     differing = sizes * (OF - SHARED) / (OF + SHARED) / F.pow(F.lit(2.0), F.col(f"{x}.level"))
-    return apart <= differing + F.when(F.col(f"{x}.level") > 0, 6 * F.sqrt(differing)).otherwise(0)
+    flipped = BITS / 2 * (1 - F.exp(-2 * differing / BITS))
+    return apart <= F.when(F.col(f"{x}.level") == 0, differing).otherwise(flipped + 6 * F.sqrt(flipped * (1 - flipped / BITS)))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -159,16 +161,21 @@ def _apart(tiles: DataFrame, labels: DataFrame, classes: DataFrame, sets: DataFr
     label = F.coalesce("label", "set_id")
     placed = tiles.select("key", "set_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", label)
     mixed = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
-    open_tiles = join_values(placed, mixed.where("low <> high").select("key", "n"), ["key"], "n")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")
+    open_tiles = join_values(placed, mixed.where("low <> high").select("key", "n", blocks), ["key"], "n")
     at = [F.struct("level", "sketch"), F.struct((F.col("level") + 1).alias("level"), F.col("next_sketch").alias("sketch"))]
     larger = level(F.floor(F.col("n_shingles") * OF / SHARED) + 1)
     drawn = classes.select("set_id", "n_shingles", "keys").join(sets.select("set_id", "level", "sketch", "next_sketch"), "set_id")
     drawn = drawn.withColumn("at", F.explode(F.when(larger > F.col("level"), F.array(*at)).otherwise(F.array(at[0]))))
     rows = store(open_tiles.join(drawn.select("set_id", "n_shingles", "keys", "at.*"), "set_id"), "open-tiles")
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
-    return rows.alias("x").join(
-        rows.alias("y"),
+    # Large tiles are compared block by block, in many tasks.
+    left = rows.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+    right = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return left.alias("x").join(
+        right.alias("y"),
         (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.block") == F.col("y.block"))
         & (F.col("x.level") == F.col("y.level"))
         & (F.col("x.label") != F.col("y.label"))
         & (F.struct(n, "x.set_id") < F.struct(m, "y.set_id"))

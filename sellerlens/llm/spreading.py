@@ -18,20 +18,22 @@ def join_values(rows: DataFrame, values: DataFrame, keys: list[str], count: str)
     the result, how many rows bear it. Rows with a frequent key are dealt out
     to several tasks, each of which gets a copy of the value. No more than
     ``SHARE`` keys can be that frequent, so their list is small at any size of
-    the tables. Rows without a value drop out.
+    the tables. Rows without a value drop out. The keys have the same types on
+    both sides.
     """
-
-    def same(left: str, right: str) -> Column:
-        return reduce(lambda a, b: a & b, (F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys))
-
     every = values.agg(F.sum(count)).first()[0] or 1
-    parts = F.when(F.col(count) * SHARE > every, F.ceil(F.col(count) * SHARE / every)).otherwise(1).cast("int")
-    frequent = values.where(F.col(count) * SHARE > every).select(F.struct(*keys).alias("key"), parts.alias("parts"))
-    dealt = (
-        rows.select(F.struct("*").alias("row"))
-        .join(F.broadcast(frequent), same("row", "key"), "left")
-        .select("row", F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1))).cast("int").alias("part"))
-    )
-    copies = values.select(F.struct("*").alias("value"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("copy"))
-    added = [F.col(f"value.{c}") for c in values.columns if c not in {*keys, count}]
-    return dealt.join(copies, same("row", "value") & (F.col("part") == F.col("copy"))).select("row.*", *added)
+    parts = F.ceil(F.col(count) * SHARE / every).cast("int")
+    frequent = dict(values.where(F.col(count) * SHARE > every).select(F.xxhash64(*keys), parts).collect())
+
+    def split(side: str) -> Column:
+        key = F.xxhash64(*(F.col(f"{side}.{k}") for k in keys))
+        found = F.create_map(*(F.lit(x) for pair in frequent.items() for x in pair))[key]
+        return F.when(key.isin(*frequent), found).otherwise(1)
+
+    same = reduce(lambda a, b: a & b, (F.col(f"row.{k}").eqNullSafe(F.col(f"value.{k}")) for k in keys))
+    left, right = rows.select(F.struct("*").alias("row")), values.select(F.struct("*").alias("value"))
+    if frequent:
+        left = left.withColumn("part", F.pmod(F.xxhash64("row"), split("row")).cast("int"))
+        right = right.withColumn("copy", F.explode(F.sequence(F.lit(0), split("value") - 1)))
+        same &= F.col("part") == F.col("copy")
+    return left.join(right, same).select("row.*", *(F.col(f"value.{c}") for c in values.columns if c not in {*keys, count}))

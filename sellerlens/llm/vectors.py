@@ -23,8 +23,8 @@ def is_finite(vector: str) -> Column:
 
 
 def on_grid(vector: str, steps: int, offset: int = 0) -> Column:
-    """Each component as the whole number of 1/``steps`` below it, plus ``offset``."""
-    return F.transform(vector, lambda c: F.floor(c.cast("double") * steps) + F.lit(offset).cast("long"))
+    """Each component as the whole number of 1/``steps`` below it, plus ``offset``; null beyond 64 bits."""
+    return F.transform(vector, lambda c: F.try_add(F.floor(c.cast("double") * steps), F.lit(offset).cast("long")))
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -32,6 +32,8 @@ def matrix(column: pa.Array) -> np.ndarray:
     lengths = np.diff(column.offsets.to_numpy())
     if len(lengths) and (lengths != lengths[0]).any():
         raise ValueError("the vectors differ in their number of components")
+    if column.flatten().null_count:
+        raise ValueError("a vector has a component without a value")
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 

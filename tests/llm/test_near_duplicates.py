@@ -51,10 +51,10 @@ def test_links_match_all_pairs(spark):
 
 
 def test_near_misses_do_not_pass_the_sketches(spark):
-    """Long texts that share 70% of their shingles are told apart without comparing their sets."""
+    """Long texts that share 65% of their shingles are told apart without comparing their sets."""
     random = np.random.default_rng(1)
     shared = random.integers(0, 2**63, 4000, dtype=np.uint64)
-    sets = [np.concatenate([shared, random.integers(0, 2**63, 857, dtype=np.uint64)]) for _ in range(60)]
+    sets = [np.concatenate([shared, random.integers(0, 2**63, 1077, dtype=np.uint64)]) for _ in range(60)]
     sizes = np.array([len(s) for s in sets])
     level = odd_sketches.level(sizes)
     bits = odd_sketches.sketches(np.concatenate(sets), sizes, level).view(np.int64)

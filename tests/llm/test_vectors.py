@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sellerlens.llm import jobs, vector_codes, whitening
+from sellerlens.llm.spreading import join_values
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +87,11 @@ def test_jobs_skip_vectors_with_gaps(spark, scratch_dir):
     spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/none/embeddings.parquet")
     assert jobs.compressed_vectors(spark, f"{scratch_dir}/none").isEmpty()
     assert jobs.whitened_vectors(spark, f"{scratch_dir}/none").isEmpty()
+
+
+def test_frequent_keys_are_split_without_losing_rows(spark):
+    rows = spark.range(5000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN NULL ELSE id % 900 END AS key", "id AS value")
+    values = rows.groupBy("key").count().withColumn("double", F.col("key") * 2)
+    found = join_values(rows, values, ["key"], "count")
+    assert found.columns == ["id", "key", "value", "double"]
+    assert found.count() == 5000 and found.where("NOT double <=> key * 2").isEmpty()
