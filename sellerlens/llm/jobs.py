@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,9 +102,13 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with made-up personal data in place of what they hold."""
+    """All documents with made-up personal data in place of what they hold.
+
+    The secret ``sellerlens.surrogate.key`` of the session makes runs
+    repeatable; without one, each run draws its own and forgets it.
+    """
     docs = _documents(spark, folder).select("doc_id", "text")
-    return surrogates.replace_personal_data(docs, spark.conf.get("sellerlens.surrogate.key", "sellerlens"))
+    return surrogates.replace_personal_data(docs, spark.conf.get("sellerlens.surrogate.key", None) or secrets.token_hex(32))
 
 
 def _embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Replaces personal data in texts by made-up data of the same kind.
 
 E-mail addresses, telephone, card, bank account and social security numbers,
-IP addresses and names after a title are found by pattern; the names are then
-replaced wherever else the same text has them. A replacement is drawn
+IP addresses and names after a title or a well-known given name are found by
+pattern; the names are then replaced wherever else the same text has them. A replacement is drawn
 from a keyed hash of the original, so the same person or number gets the same
 replacement in every document and spelling (letter case, separators, with or
 without a first name), while only the holder of the key can repeat the draw.
 
 It keeps the form: separators, letter case, country codes, leading zeros of
 telephone numbers and top-level domains stay; digits become digits and letters become letters of the same
-script; names keep their title, gender and script. Replacements are checked
+script; names keep their title, gender, particles (van, de la) and script, and initials
+become other initials. Replacements are checked
 over the whole corpus: where two originals would share one, or one would be a
 real value from the texts, it is drawn again. Each further draw has more room:
 names get longer at once, other values by one character every eighth draw, so
@@ -21,6 +22,8 @@ repeated rows are treated alike.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,8 +51,12 @@ SURNAME = {
 _TITLE = "|".join(t for titles in TITLES.values() for t in sorted(titles, key=len, reverse=True))
 # "Herr Prof. Dr. " and the like.
 _TITLES = rf"(?:{_TITLE})\.? (?:(?:{'|'.join(TITLES['n'])})\.? )*+"
+_GIVEN = "|".join(sorted(" ".join(GIVEN.values()).split(), key=len, reverse=True))
 # The 's of "Smith's" is no part of the name.
-_NAME = r"\p{Lu}\p{Ll}\p{L}*(?:['’-](?!s(?!\p{L}))\p{L}+)*"
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{L}*(?:['’-](?!s(?!\p{L}))\p{L}+)*"
+_CAPITALS = r"(?:\p{Lu}['’])?\p{Lu}{2,}"
+# Initials and particles, as in "J. R. van der Berg".
+_BEFORE = r"(?:\p{Lu}\. ?)*+(?:(?:van|von|vom|zu|der|den|ten|ter|de|del|della|di|da|do|dos|du|la|le|el|al|bin) )*+"
 _IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 # A digit of a telephone number with what may stand before it; an IP address is no part of the number.
 _DIGIT = rf"\)?(?:[ -](?!{_IP})|\.)?\(?\d"
@@ -83,7 +90,7 @@ _INLAND = "|".join(
 )
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){1,126}",
-    "name": rf"(?<!\p{{L}}){_TITLES}(?:{_NAME}(?: {_NAME})?|\p{{Lu}}{{2,}}(?: \p{{Lu}}{{2,}})?)(?!\p{{L}})",
+    "name": rf"(?<!\p{{L}})(?:{_TITLES}(?:{_BEFORE}{_NAME}(?: {_BEFORE}{_NAME})?|{_BEFORE}{_CAPITALS}(?: {_BEFORE}{_CAPITALS})?)|(?:{_GIVEN}) {_BEFORE}{_NAME})(?!\p{{L}})",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d)",
     # Only some issuers have cards of more than 16 digits.
@@ -96,7 +103,8 @@ _OWN = "|".join(PATTERNS[kind] for kind in ("ip", "card", "ssn", "phone"))
 PATTERNS["card, grouped"] = rf"(?<![\p{{L}}\p{{N}}])\d(?:(?:[ -](?!{_OWN}))?\d){{12,18}}(?![\p{{L}}\p{{N}}])"
 ANY = "|".join(PATTERNS.values())
 # A cheap test that every text with a match passes.
-HINT = rf"[0-9@]|{_TITLE}"
+HINT = rf"[0-9@]|{_TITLE}|{_GIVEN}"
+INITIALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZАБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"
 
 
 def _pick(words: str, number: Column) -> Column:
@@ -104,6 +112,11 @@ def _pick(words: str, number: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, words)), (number % len(words) + 1).cast("int"))
 
 
+def _other_initials(key: str) -> str:
+    """``INITIALS`` in an order fixed by the key, each script on its own."""
+    return "".join(sorted(INITIALS, key=lambda c: (c > "Z", hashlib.sha256(f"{key}\n{c}".encode()).digest())))
+
+
 def _draw(key: str, attempt: Column) -> Column:
     """64 numbers from 0 to 255, fixed by key, kind, original and attempt."""
     digest = F.sha2(F.concat_ws("\n", F.lit(key), "kind", "stem", "body", attempt), 512)
@@ -139,10 +152,13 @@ def _replacement(key: str, attempt: Column) -> Column:
 
 
 def entity_parts(entities: DataFrame) -> DataFrame:
-    """(entity, place, kind, stem, body, tail, shown): the parts of each entity that are replaced.
+    """(entity, place, kind, before, stem, body, tail, shown): the parts of each entity that are replaced.
 
     ``stem`` and ``tail`` stay; ``shown`` is the spelling between them and
-    ``body`` its letters and digits in lower case.
+    ``body`` its letters and digits in lower case. ``before`` holds the
+    initials and particles before a name. Russian surnames have the form for
+    men as their body and the ending for women as their tail, so that a couple
+    still shares its name.
     """
     e = F.col("entity")
     kind = F.coalesce(*(F.when(e.rlike(rf"^(?:{p})$"), F.lit(k.split(",")[0])) for k, p in PATTERNS.items()), F.lit("other"))
@@ -151,24 +167,32 @@ def entity_parts(entities: DataFrame) -> DataFrame:
     script = F.when(e.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     gender = F.lit("m")
     for g in ("n", "f"):
-        gender = F.when(e.rlike(rf"^(?:{'|'.join(TITLES[g])})(?!\p{{L}})"), g).otherwise(gender)
-    words = F.split(F.regexp_replace(e, f"^{_TITLES}", ""), " ")
-
-    def part(kind: Column, stem: Column, shown: Column, tail: Column) -> Column:
-        body = F.when(kind == "ip", shown).otherwise(F.lower(F.regexp_replace(shown, r"[^\p{L}\p{N}]", "")))
-        return F.struct(kind.alias("kind"), stem.alias("stem"), body.alias("body"), tail.alias("tail"), shown.alias("shown"))
+        given = " ".join(names for group, names in GIVEN.items() if group.startswith(g)).split()
+        gender = F.when(e.rlike(rf"^(?:{'|'.join([*TITLES[g], *given])})(?!\p{{L}})"), g).otherwise(gender)
+    called = F.regexp_replace(e, f"^{_TITLES}", "")
+    each = rf"({_BEFORE})({_NAME}|{_CAPITALS})"
+    before, words = (F.regexp_extract_all(called, F.lit(each), F.lit(group)) for group in (1, 2))
+
+    def part(kind: Column, stem: Column, shown: Column, tail: Column, before: Column, base: Column | None = None) -> Column:
+        body = F.when(kind == "ip", shown).otherwise(F.lower(F.regexp_replace(shown if base is None else base, r"[^\p{L}\p{N}]", "")))
+        return F.struct(
+            kind.alias("kind"), before.alias("before"), stem.alias("stem"), body.alias("body"), tail.alias("tail"), shown.alias("shown")
+        )
 
     none = F.lit("")
-    surname = part(F.concat(F.lit("surname-"), script), none, F.element_at(words, -1), none)
-    given = part(F.concat_ws("-", F.lit("given"), gender, script), none, F.get(words, F.lit(0)), none)
+    last = F.try_element_at(words, F.lit(-1))
+    of_woman = (script == "cyrillic") & ((gender == "f") | last.rlike("(?iu)(?:[оеё]в|[иы]н)а$|ская$"))
+    base = F.when(script == "cyrillic", F.regexp_replace(last, "(?iu)(?<=[оеё]в|[иы]н)а$|(?<=ск)(?:ая|ий|ой)$", "")).otherwise(last)
+    surname = part(F.concat(F.lit("surname-"), script), none, last, F.when(of_woman, "а").otherwise(""), F.try_element_at(before, F.lit(-1)), base)
+    given = part(F.concat_ws("-", F.lit("given"), gender, script), none, F.get(words, F.lit(0)), none, F.get(before, F.lit(0)))
     middle = F.substr(e, F.length(stem) + 1, F.length(e) - F.length(stem) - F.length(tail))
     parts = F.when(F.col("type") == "name", F.when(F.size(words) > 1, F.array(given, surname)).otherwise(F.array(surname)))
-    parts = parts.otherwise(F.array(part(F.col("type"), stem, middle, tail)))
+    parts = parts.otherwise(F.array(part(F.col("type"), stem, middle, tail, none)))
     parts = entities.withColumn("type", kind).select("entity", F.posexplode(parts).alias("place", "part")).select("entity", "place", "part.*")
     # A given name after a neutral title has the gender that it has after others.
     known = parts.where(F.col("kind").rlike("^given-[mf]")).groupBy("body").agg(F.min("kind").alias("known"))
     kind = F.when(F.col("kind").startswith("given-n"), F.coalesce("known", "kind")).otherwise(F.col("kind"))
-    return parts.join(known, "body", "left").select("entity", "place", kind.alias("kind"), "stem", "body", "tail", "shown")
+    return parts.join(known, "body", "left").select("entity", "place", kind.alias("kind"), "before", "stem", "body", "tail", "shown")
 
 
 def distinct_replacements(parts: DataFrame, key: str) -> DataFrame:
@@ -207,47 +231,54 @@ def _as_name(shown: Column, new: Column) -> Column:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with made-up personal data in ``text``, plus ``n_replaced``, the number of places.
 
-    ``key`` is the secret that fixes the replacements.
+    ``key`` is the secret that fixes the replacements. Only documents that hold
+    personal data are written and joined to their replacements; all others go
+    by unmoved. Other columns may have any names; an ``n_replaced`` is replaced.
     """
     docs = docs.drop("n_replaced")
-    columns = docs.columns
-    row = F.xxhash64("text").alias("_row")
-    found, gaps = spans.pieces(F.col("text"), ANY)
-    hinted = F.col("text").rlike(HINT)
-    held = store(docs.where(hinted).select(row, F.explode(F.array_distinct(found)).alias("entity")).distinct(), "entities")
+    concerned = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ANY), F.lit(False))
+    # Read back from files, the last join can split the rows of a text with very many copies.
+    holding = store(docs.where(concerned).select(F.xxhash64("text").alias("row"), F.struct("*").alias("doc")), "holding")
+    found, gaps = spans.pieces(F.col("doc.text"), ANY)
+    held = store(holding.select("row", F.explode(F.array_distinct(found)).alias("entity")).distinct(), "entities")
     parts = store(entity_parts(held.select("entity").distinct()), "parts")
     name = F.col("kind").rlike("^(given|surname)")
-    shown = F.when(name, _as_name(F.col("shown"), F.col("new"))).when(F.col("kind") == "ip", F.col("new")).otherwise(_shown_again(F.col("shown"), F.col("new")))
+    new_name = F.concat("new", "tail")
+    shown = F.when(name, _as_name(F.col("shown"), new_name)).when(F.col("kind") == "ip", F.col("new")).otherwise(
+        F.concat("stem", _shown_again(F.col("shown"), F.col("new")), "tail")
+    )
     title = F.when(name, F.regexp_extract("entity", f"^{_TITLES}", 0)).otherwise("")
-    called = F.when(name, F.struct(F.lower("shown").alias("word"), "kind", "new"))
+    called = F.when(name, F.struct(F.lower("shown").alias("word"), "kind", new_name.alias("new")))
+    before = F.translate("before", INITIALS, _other_initials(key))
     whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "text"))), lambda p: p["text"]), " ")
     made = (
         parts.join(distinct_replacements(parts, key), ["kind", "stem", "body"])
-        .select("entity", "place", F.concat("stem", shown, "tail").alias("text"), title.alias("title"), called.alias("called"))
+        .select("entity", "place", F.concat(before, shown).alias("text"), title.alias("title"), called.alias("called"))
         .groupBy("entity")
         .agg(F.concat(F.first("title"), whole).alias("made"), F.collect_list("called").alias("called"))
     )
-    by_row = held.join(made, "entity").groupBy("_row").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "made"))).alias("_made"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("called")))).alias("_called"),
+    by_row = held.join(made, "entity").groupBy("row").agg(
+        F.map_from_entries(F.collect_list(F.struct("entity", "made"))).alias("made"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("called")))).alias("called"),
     )
-    # Read back from files, the join below can split the rows of a text with very many copies.
     by_row = store(by_row, "replacements")
     # A word that is both a given name and a surname in a text counts as the surname, which sorts last.
-    last = F.filter("_called", lambda c, i: ~c["word"].eqNullSafe(F.get("_called", i + 1)["word"]))
-    by_row = by_row.select("_row", "_made", F.map_from_entries(F.transform(last, lambda c: F.struct(c["word"], c["new"]))).alias("_names"))
-    docs = docs.withColumn("_row", row).join(by_row, "_row", "left")
-    # The names found after titles are also replaced where they stand alone, longer ones first.
-    words = F.array_join(F.sort_array(F.map_keys("_names"), asc=False), "|")
-    alone = F.when(F.size("_names") > 0, F.concat(F.lit(r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), words, F.lit(r")(?![\p{L}\p{N}])")))
-    found, gaps = spans.pieces(F.col("text"), F.concat(F.lit(ANY), F.coalesce(alone, F.lit(""))))
+    last = F.filter("called", lambda c, i: ~c["word"].eqNullSafe(F.get("called", i + 1)["word"]))
+    by_row = by_row.select("row", "made", F.map_from_entries(F.transform(last, lambda c: F.struct(c["word"], c["new"]))).alias("names"))
+    # Replacements grow with the corpus, so they are never broadcast.
+    changing = holding.join(by_row.hint("merge"), "row", "left")
+    # The names found are also replaced where they stand alone, longer ones first.
+    words = F.array_join(F.sort_array(F.map_keys("names"), asc=False), "|")
+    alone = F.when(F.size("names") > 0, F.concat(F.lit(r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), words, F.lit(r")(?![\p{L}\p{N}])"))).otherwise("")
+    found, gaps = spans.pieces(F.col("doc.text"), F.concat(F.lit(ANY), alone))
 
     def made_up(f: Column) -> Column:
-        return F.coalesce(F.try_element_at("_made", f), _as_name(f, F.try_element_at("_names", F.lower(f))), f)
+        return F.coalesce(F.try_element_at("made", f), _as_name(f, F.try_element_at("names", F.lower(f))), f)
 
     changed = F.array_join(F.zip_with(gaps, found, lambda g, f: F.concat(g, made_up(f))), "")
     read = F.aggregate(F.zip_with(gaps, found, lambda g, f: F.length(g) + F.length(f)), F.lit(0), lambda s, x: s + x)
-    rest = F.substr("text", read + 1)
-    text = F.when(F.col("_made").isNotNull(), F.concat(changed, rest)).otherwise(F.col("text"))
-    places = F.when(F.col("_made").isNotNull(), F.size(found)).otherwise(0).cast("long")
-    return docs.select(*(text.alias(c) if c == "text" else F.col(c) for c in columns), places.alias("n_replaced"))
+    text = F.coalesce(F.concat(changed, F.substr("doc.text", read + 1)), "doc.text")
+    changing = changing.select(
+        *((text if c.lower() == "text" else F.col("doc")[c]).alias(c) for c in docs.columns), F.size(found).cast("long").alias("n_replaced")
+    )
+    return changing.union(docs.where(~concerned).withColumn("n_replaced", F.lit(0).cast("long")))
