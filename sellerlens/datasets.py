@@ -19,8 +19,8 @@ from sellerlens.functions.calendar import ntz
 from sellerlens.operators import geocode, joins
 from sellerlens.operators.joins import distinct_rows
 from sellerlens.plans import (
-    approx, deadlines, delivery, dimensions, learning, notifications, quality, refresh, repair, reports, sales,
-    supply,
+    approx, deadlines, delivery, dimensions, learning, notifications, persons, quality, reconciliation, refresh, repair,
+    reports, sales, supply, targets,
 )
 from sellerlens.schemas import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, RAW_TABLES
 from sellerlens.sources.sinks import run_dir
@@ -520,6 +520,27 @@ def seller_alert_history(spark: SparkSession, folder: str, as_of: dt.date = AS_O
     return delivery.seller_alert_history(t.market_orders, t.order_items, start, as_of)
 
 
+def seller_revenue_forecast(spark: SparkSession, folder: str, month: dt.date = OPEN_FROM) -> DataFrame:
+    """Revenue to expect of each seller in ``month``, as a target for the dashboard."""
+    t = tables(spark, folder)
+    return targets.seller_revenue_forecast(t.market_orders, t.order_items, month)
+
+
+def seller_persons_by_period(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Persons and revenue per person of each seller by month, quarter, year and in all; the monthly summaries stay under ``out``."""
+    out = out or run_dir(spark, "monthly_persons")
+    t = tables(spark, folder)
+    fact = sales.sales_fact(t.market_orders, t.order_items, t.sellers, None, t.customers, OPEN_FROM, AS_OF)
+    persons.write_monthly_persons(fact, out)
+    return persons.persons_by_period(spark, out)
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the raw revenue reaches the seller summary, and why the rest does not."""
+    t = tables(spark, folder)
+    return reconciliation.revenue_reconciliation(t.market_orders, t.order_items, t.products, OPEN_FROM, AS_OF)
+
+
 # -- places and supply ------------------------------------------------------------------------
 
 

@@ -20,7 +20,7 @@ from sellerlens.functions.calendar import month_key
 from sellerlens.operators import geocode
 from sellerlens.plans import delivery, dimensions, sales
 from sellerlens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RAW_TABLES
-from sellerlens.sources.sinks import read_csv, remove_own_dir, run_dir, write_csv, write_parquet
+from sellerlens.sources.sinks import read_csv, read_csv_text, remove_own_dir, run_dir, write_csv, write_parquet
 from sellerlens.sources.tables import RawTables, TableLoadError, conform, find_tables, unparsable_counts
 from sellerlens.sources.upsert import read_table, upsert
 
@@ -213,8 +213,7 @@ def raw_table_load(spark: SparkSession, folder: str, register: bool = True) -> D
         if schema is None:
             continue
         if fmt == "csv":
-            texts = [spark.read.option("header", "true").option("mode", "FAILFAST").csv(path) for path in paths]
-            texts = [text.toDF(*[c.lstrip("\ufeff") for c in text.columns]) for text in texts]
+            texts = [read_csv_text(spark, path) for path in paths]
             as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
             text = reduce(DataFrame.unionByName, [conform(text, as_text, name) for text in texts])
             _check_values(text, schema, name)

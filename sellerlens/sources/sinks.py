@@ -108,6 +108,27 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 _EMPTY_TEXT = "\u0001"
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Any CSV table with a header row, all columns as text.
+
+    Quoted text may hold line breaks. An unquoted empty field is null; a quoted one is empty text.
+    """
+    df = (
+        spark.read.option("header", "true")
+        .option("multiLine", "true")
+        .option("encoding", "UTF-8")
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", "")
+        .option("emptyValue", _EMPTY_TEXT)
+        .csv(path)
+    )
+    # Spark keeps a UTF-8 byte-order mark in the first header name.
+    df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
+    return df.replace(_EMPTY_TEXT, "")
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export back under a declared schema; malformed rows fail the read.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sellerlens.schemas import RAW_TABLES
+from sellerlens.sources.sinks import read_csv_text
 
 TABLE_FORMATS = ("parquet", "csv")
 
@@ -113,16 +114,7 @@ def read_raw(
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        df = (
-            spark.read.option("header", "true")
-            .option("encoding", "UTF-8")
-            .option("mode", "FAILFAST")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .csv(path)
-        )
-        # Spark keeps a UTF-8 byte-order mark in the first header name.
-        df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
+        df = read_csv_text(spark, path)
     else:
         raise ValueError(f"unsupported table format {fmt!r}")
     return conform(df, schema, name)
@@ -184,7 +176,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     """
     if schema is not None:
         return read_raw(spark, path, table_name(path), "csv", schema)
-    df = spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    df = spark.read.option("header", "true").option("inferSchema", "true").option("multiLine", "true").csv(path)
     return df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
 
 
