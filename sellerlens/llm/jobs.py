@@ -42,8 +42,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Benchmark passages found in the documents, with their number of edits."""
-    return leak_search.find_passages(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Benchmark passages of any length found in the documents, with their number of edits."""
+    return leak_search.find_passages(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), shortest=1)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

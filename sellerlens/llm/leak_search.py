@@ -4,10 +4,13 @@ If a passage of n characters occurs with at most k edits and is cut into k + 1
 pieces, at least one piece occurs unchanged. So every document is searched for
 the exact pieces, all at once by rolling hash, and only around a hit is the
 edit distance taken, with a bit-parallel algorithm that handles a whole
-column of the distance table in a few machine words.
+column of the distance table in a few machine words. Test items often share a
+phrase ("Which of the following"), so all that share a hit are first compared with
+its surroundings at once: k edits change at most 5k runs of five bytes.
 
 Texts are compared with A-Z read as a-z and each run of spaces as one. Null
 and empty documents and passages match nothing. Repeated rows match alike.
+Passages too short for a piece match only as they are, as whole words.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from sellerlens.llm.texts import SPACES, Texts, slices
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIECE = 16
+RUN = 5
 
 
 def normalised(text: str | None) -> bytes:
@@ -68,6 +72,20 @@ def best_end(passage: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
+def _runs(data: np.ndarray) -> np.ndarray:
+    """A 16-bit hash of each run of ``RUN`` bytes."""
+    n = max(0, len(data) - RUN + 1)
+    code = np.zeros(n, np.int64)
+    for i in range(RUN):
+        code = code * 1_000_003 + data[i : i + n]
+    return code >> 7 & 0xFFFF
+
+
+def _in_word(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is part of a letter or digit; all of non-ASCII text counts as letters."""
+    return (data >= 128) | ((data >= 48) & (data <= 57)) | ((data >= 97) & (data <= 122))
+
+
 class Passages:
     """The pieces of a block of passages, ready to look up by hash."""
 
@@ -86,18 +104,59 @@ class Passages:
         hashes = Texts(joined, begins).window_hashes(PIECE)[begins[of] + np.array(at, np.int64)] if of else np.zeros(0, np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.of, self.at = hashes[order], np.array(of, np.int64)[order], np.array(at, np.int64)[order]
+        self.lengths = np.array([len(x) for x in self.texts], np.int64)
+        self.most_edits = np.array(self.budgets, np.int64)
+        self.runs = [_runs(np.frombuffer(x, np.uint8)) for x in self.texts]
+        self.near = np.zeros(1 << 16, bool)
+        self.short: dict[int, dict[bytes, list[int]]] = {}
+        for k, x in enumerate(self.texts):
+            if 0 < len(x) < PIECE:
+                self.short.setdefault(len(x), {}).setdefault(x, []).append(k)
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.hashes >> np.uint64(42)] = True
 
+    def likely(self, t: Texts, owner: int, hit: int, a: int, b: int) -> np.ndarray:
+        """Which of the pieces a to b, all found at ``hit``, may belong to a passage that stands there."""
+        of, at = self.of[a:b], self.at[a:b]
+        edits = self.most_edits[of]
+        first = max(int(t.starts[owner]), hit - int((at + edits).max()))
+        end = min(int(t.starts[owner + 1]), hit + int((self.lengths[of] - at + 2 * edits).max()))
+        around = _runs(t.data[first:end])
+        self.near[around] = True
+        begins = np.concatenate([[0], np.cumsum(self.lengths[of] - RUN + 1)[:-1]])
+        missing = np.add.reduceat(~self.near[np.concatenate([self.runs[k] for k in of.tolist()])], begins, dtype=np.int64)
+        self.near[around] = False
+        return a + np.flatnonzero(missing <= RUN * edits)
+
+    def find_short(self, t: Texts) -> Iterator[tuple[int, int, int]]:
+        """(text, passage, 0) for the passages below ``PIECE`` bytes."""
+        if not self.short or not len(t.data):
+            return
+        solid = _in_word(t.data)
+        begins, ends = np.ones(len(solid) + 1, bool), np.ones(len(solid) + 1, bool)
+        begins[1:-1] = ends[1:-1] = ~(solid[1:] & solid[:-1])
+        begins[t.starts] = ends[t.starts] = True
+        for length, passages in self.short.items():
+            first = np.flatnonzero(begins[: max(0, len(solid) - length + 1)])
+            first = first[ends[first + length]]
+            wanted = np.frombuffer(b"".join(passages), np.uint8)
+            hashes = Texts(wanted, np.arange(0, len(wanted) + 1, length)).window_hashes(length)[::length]
+            first = first[np.isin(t.span_hashes(first, first + length), hashes)]
+            owner = t.owner(first)
+            inside = first + length <= t.starts[owner + 1]
+            found = {(o, k) for o, i in zip(owner[inside].tolist(), first[inside].tolist()) for k in passages.get(t.data[i : i + length].tobytes(), ())}
+            yield from ((o, k, 0) for o, k in sorted(found))
+
     def find(self, t: Texts) -> Iterator[tuple[int, int, int]]:
         """(text, passage, edits) for the passages that the texts of ``t`` hold."""
+        yield from self.find_short(t)
         windows = t.window_hashes(PIECE)
         hits = np.flatnonzero(self.seen[windows >> np.uint64(42)])
         low = np.searchsorted(self.hashes, windows[hits])
         high = np.searchsorted(self.hashes, windows[hits], "right")
         near: dict[tuple[int, int], list[int]] = {}
         for hit, owner, a, b in zip(*(x[high > low].tolist() for x in (hits, t.owner(hits), low, high))):
-            for k in range(a, b):
+            for k in self.likely(t, owner, hit, a, b).tolist():
                 near.setdefault((owner, int(self.of[k])), []).append(hit - int(self.at[k]))
         for (owner, k), begins in near.items():
             passage, budget = self.texts[k], self.budgets[k]
@@ -126,14 +185,15 @@ def folded(t: Texts) -> Texts:
     return Texts(data, np.concatenate([[0], np.cumsum(keep)])[t.starts])
 
 
-def find_passages(docs: DataFrame, passages: DataFrame, edits_per_100: int = 6, block: int = 20_000) -> DataFrame:
+def find_passages(docs: DataFrame, passages: DataFrame, edits_per_100: int = 6, block: int = 20_000, shortest: int = PIECE) -> DataFrame:
     """(doc_id, item_id, edits) for every passage that a document holds.
 
     ``passages`` (item_id, text) is a test set, read in blocks of ``block``
     items; each block is sent to all tasks and all documents are searched for
     it. A passage of n bytes may differ in ``edits_per_100`` percent of them,
-    less where its pieces would get shorter than 16 bytes; passages below 16
-    bytes are not searched for.
+    less where its pieces would get shorter than 16 bytes. Passages below
+    ``shortest`` bytes are not searched for: by default those below 16, since a
+    word or two in a document is no sign that it holds the test set.
     """
     docs = docs.select("doc_id", "text")
     found = None
@@ -157,6 +217,8 @@ def find_passages(docs: DataFrame, passages: DataFrame, edits_per_100: int = 6,
         return docs.mapInArrow(run, "doc_id long, item_id long, edits long")
 
     for row in passages.select("item_id", "text").toLocalIterator():
+        if len(normalised(row.text)) < shortest:
+            continue
         items.append((row.item_id, row.text))
         if len(items) == block:
             part, items = search(items), []
