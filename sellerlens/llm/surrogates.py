@@ -51,6 +51,8 @@ SURNAME = {
 _TITLE = "|".join(t for titles in TITLES.values() for t in sorted(titles, key=len, reverse=True))
 # "Herr Prof. Dr. " and the like.
 _TITLES = rf"(?:{_TITLE})\.? (?:(?:{'|'.join(TITLES['n'])})\.? )*+"
+# Where a title or given name can begin; this spares most places the long lists.
+_START = r"(?=[\p{Lu}гдп])(?<!\p{L})"
 _GIVEN = "|".join(sorted(" ".join(GIVEN.values()).split(), key=len, reverse=True))
 # The 's of "Smith's" is no part of the name.
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{L}*(?:['’-](?!s(?!\p{L}))\p{L}+)*"
@@ -90,7 +92,7 @@ _INLAND = "|".join(
 )
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){1,126}",
-    "name": rf"(?<!\p{{L}})(?:{_TITLES}(?:{_BEFORE}{_NAME}(?: {_BEFORE}{_NAME})?|{_BEFORE}{_CAPITALS}(?: {_BEFORE}{_CAPITALS})?)|(?:{_GIVEN}) {_BEFORE}{_NAME})(?!\p{{L}})",
+    "name": rf"{_START}(?:{_TITLES}(?:{_BEFORE}{_NAME}(?: {_BEFORE}{_NAME})?|{_BEFORE}{_CAPITALS}(?: {_BEFORE}{_CAPITALS})?)|(?:{_GIVEN}) {_BEFORE}{_NAME})(?!\p{{L}})",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d)",
     # Only some issuers have cards of more than 16 digits.
@@ -103,7 +105,7 @@ _OWN = "|".join(PATTERNS[kind] for kind in ("ip", "card", "ssn", "phone"))
 PATTERNS["card, grouped"] = rf"(?<![\p{{L}}\p{{N}}])\d(?:(?:[ -](?!{_OWN}))?\d){{12,18}}(?![\p{{L}}\p{{N}}])"
 ANY = "|".join(PATTERNS.values())
 # A cheap test that every text with a match passes.
-HINT = rf"[0-9@]|{_TITLE}|{_GIVEN}"
+HINT = rf"[0-9@]|{_START}(?:{_TITLE}|{_GIVEN})"
 INITIALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZАБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"
 
 
