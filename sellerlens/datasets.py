@@ -19,8 +19,8 @@ from sellerlens.functions.calendar import ntz
 from sellerlens.operators import geocode, joins
 from sellerlens.operators.joins import distinct_rows
 from sellerlens.plans import (
-    approx, deadlines, delivery, dimensions, learning, notifications, persons, quality, reconciliation, refresh, repair,
-    reports, sales, supply, targets,
+    approx, deadlines, delivery, dimensions, history, learning, notifications, persons, quality, reconciliation, refresh, repair,
+    reports, sales, standing, supply, targets,
 )
 from sellerlens.schemas import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, RAW_TABLES
 from sellerlens.sources.sinks import run_dir
@@ -541,6 +541,38 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.revenue_reconciliation(t.market_orders, t.order_items, t.products, OPEN_FROM, AS_OF)
 
 
+# The days that the stored history of the sales fact covers.
+HISTORY_SINCE = dt.date(2016, 9, 4)
+HISTORY_UNTIL = dt.date(2018, 10, 31)
+
+
+def sales_fact_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every past state of the sales fact, written under ``out``; ``history.sales_fact_on`` reads one day of it."""
+    t = tables(spark, folder)
+    out = out or run_dir(spark, "sales_history")
+    states = history.sales_fact_history(
+        t.market_orders, t.order_items, t.sellers, _product_dim(t), t.customers, HISTORY_SINCE, HISTORY_UNTIL
+    )
+    history.write_history(states, out)
+    return history.read_history(spark, out)
+
+
+# Handovers from this day on are compared with the earlier ones.
+WATCHED_SINCE = dt.date(2018, 7, 1)
+
+
+def seller_slowdown_watch(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Sellers whose handovers have become slower than their own past."""
+    t = tables(spark, folder)
+    return standing.seller_slowdown_watch(t.market_orders, t.order_items, WATCHED_SINCE, as_of)
+
+
+def seller_peer_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each seller stands every month among sellers of the same main category."""
+    t = tables(spark, folder)
+    return standing.seller_peer_benchmark(t.market_orders, t.order_items, _product_dim(t))
+
+
 # -- places and supply ------------------------------------------------------------------------
 
 

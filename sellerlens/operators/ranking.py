@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,3 +56,33 @@ def global_dense_rank(df: DataFrame, order: list[str], rank_col: str = "rank") -
         *order, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col)
     )
     return df.join(ranked, order)
+
+
+def rows_below(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """``df`` with ``below``, the rows of the same group with a smaller ``value``, and ``among``, those with any.
+
+    Null is a group like any other; a row without a value gets null for both.
+    Distinct values are counted, range-partitioned and added up within each
+    range; earlier ranges of the group add one small row each. So a group
+    of any size is shared among tasks.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_n"))
+    # The ranges are read twice below, so they are fixed first.
+    shared_dir(df.sparkSession)
+    counts = counts.repartitionByRange(*group, value).withColumn("_part", F.spark_partition_id()).checkpoint()
+    whole = Window.partitionBy(*group)
+    earlier = (Window.unboundedPreceding, -1)
+    sizes = counts.groupBy(*group, "_part").agg(F.sum("_n").alias("_n"))
+    sizes = sizes.select(
+        *group, "_part", F.sum("_n").over(whole).alias("among"), F.sum("_n").over(whole.orderBy("_part").rowsBetween(*earlier)).alias("_before")
+    )
+    inside = F.sum("_n").over(Window.partitionBy("_part", *group).orderBy(value).rowsBetween(*earlier))
+    counts = counts.withColumn("_inside", inside)
+
+    def same(left: str, right: str, *more: str) -> Column:
+        equal = [F.col(f"{left}.{c}") == F.col(f"{right}.{c}") for c in more]
+        return reduce(and_, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in group] + equal)
+
+    below = F.coalesce("_before", F.lit(0)) + F.coalesce("_inside", F.lit(0))
+    placed = counts.alias("c").join(sizes.alias("s"), same("c", "s", "_part")).select("c.*", below.alias("below"), "among")
+    return df.alias("d").join(placed.alias("p"), same("d", "p", value), "left").select("d.*", "below", "among")

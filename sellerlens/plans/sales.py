@@ -81,6 +81,16 @@ def period_flags(open_from: dt.date, as_of: dt.date) -> tuple[Column, Column]:
     return settled | is_open, is_open
 
 
+def described_lines(lines: DataFrame, sellers: DataFrame, products: DataFrame | None) -> DataFrame:
+    """Order lines with their seller's place, category names (if ``products`` is given), calendar parts and gross amount."""
+    lines = with_seller(lines, sellers, ["seller_city", "seller_state"])
+    if products is not None:
+        lines = with_product(lines, products)
+    return lines.withColumns(calendar_parts("order_purchase_timestamp")).withColumn(
+        "price2", F.col("price") + F.col("freight_value")
+    )
+
+
 def sales_fact(
     orders: DataFrame,
     items: DataFrame,
@@ -119,12 +129,7 @@ def sales_fact(
             ),
         }
     )
-    fact = with_seller(lines, sellers, ["seller_city", "seller_state"])
-    if products is not None:
-        fact = with_product(fact, products)
-    fact = fact.withColumns(calendar_parts("order_purchase_timestamp")).withColumn(
-        "price2", F.col("price") + F.col("freight_value")
-    )
+    fact = described_lines(lines, sellers, products)
     return fact.select(*[c for c in SALES_FACT_COLUMNS if c in fact.columns])
 
 
