@@ -86,3 +86,14 @@ def rows_below(df: DataFrame, group: list[str], value: str) -> DataFrame:
     below = F.coalesce("_before", F.lit(0)) + F.coalesce("_inside", F.lit(0))
     placed = counts.alias("c").join(sizes.alias("s"), same("c", "s", "_part")).select("c.*", below.alias("below"), "among")
     return df.alias("d").join(placed.alias("p"), same("d", "p", value), "left").select("d.*", "below", "among")
+
+
+def first_of(column: str, keys: list[str]) -> Column:
+    """1 for one row of each non-null value of ``column`` within ``keys``, else 0.
+
+    Its sum counts distinct values. Several ``count_distinct`` in one aggregate
+    copy and shuffle every row once for each; this works on rows as they are
+    dealt out by (some of) ``keys``.
+    """
+    same = Window.partitionBy(*keys, column).orderBy(column)
+    return (F.col(column).isNotNull() & (F.row_number().over(same) == 1)).cast("int")

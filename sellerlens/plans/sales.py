@@ -24,6 +24,7 @@ from sellerlens.operators.joins import (
     with_product,
     with_seller,
 )
+from sellerlens.operators.ranking import first_of
 
 DEFAULT_AS_OF = dt.date(2018, 9, 3)
 
@@ -113,11 +114,11 @@ def sales_fact(
     # The redundant upper bound reaches the Parquet scan as a pushed filter.
     kept = orders.filter(F.col("order_purchase_timestamp") < end).filter(keep)
     kept = distinct_rows(
-        kept.select("order_id", "customer_id", "order_status", "order_purchase_timestamp"), deduplicated
+        kept.select("order_id", "customer_id", "order_status", "order_purchase_timestamp"), deduplicated, by="customer_id"
     ).withColumn("_open", is_open)
     # The buyer depends only on the order: join it before fanning out to items,
     # so a buyer table too large to broadcast is shuffled against orders, not items.
-    people = distinct_rows(customers.select("customer_id", "customer_unique_id"), deduplicated)
+    people = distinct_rows(customers.select("customer_id", "customer_unique_id"), deduplicated, by="customer_id")
     kept = with_customer(kept, people, ["customer_unique_id"])
     lines = order_lines(kept, distinct_rows(items.select("order_id", *ITEM_COLUMNS), deduplicated, by="order_id"))
     zero = F.lit(0).cast("decimal(12,2)")
@@ -139,12 +140,17 @@ def seller_sales_summary(fact: DataFrame) -> DataFrame:
     Null is a group value. Groups whose price sum is not above zero are
     dropped. The English label of the two categories the lookup lacks is
     filled in after grouping; ``id`` names the seller's state.
+
+    The fact is dealt out by seller and month once, for the counts and the sums.
     """
     agg = (
-        fact.groupBy(*SUMMARY_KEYS)
+        fact.select(*SUMMARY_KEYS, "order_id", "customer_unique_id", "price", "price2", "freight_value")
+        .repartition("refym", "seller_id")
+        .withColumns({"_order": first_of("order_id", SUMMARY_KEYS), "_cust": first_of("customer_unique_id", SUMMARY_KEYS)})
+        .groupBy(*SUMMARY_KEYS)
         .agg(
-            F.count_distinct("order_id").alias("cnt_order"),
-            F.count_distinct("customer_unique_id").alias("cnt_cust"),
+            F.sum("_order").alias("cnt_order"),
+            F.sum("_cust").alias("cnt_cust"),
             F.sum("price").alias("amt_1"),
             F.sum("price2").alias("amt_2"),
             F.sum("freight_value").alias("f_value"),

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 import os
 
@@ -64,3 +66,10 @@ def assert_same_rows(actual: DataFrame | pd.DataFrame, expected: pd.DataFrame, r
                 assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-9), (col, x, y)
             else:
                 assert u == v, (col, x, y)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text, last step first."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
