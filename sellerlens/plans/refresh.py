@@ -10,6 +10,7 @@ delivery fact from the written centroids), not recomputed from the raw tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from sellerlens.functions.calendar import month_key
 from sellerlens.operators import geocode
 from sellerlens.plans import delivery, dimensions, sales
 from sellerlens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RAW_TABLES
-from sellerlens.sources.sinks import read_csv, read_csv_text, remove_own_dir, run_dir, write_csv, write_parquet
+from sellerlens.sources.sinks import PARQUET_CODEC, read_csv, read_csv_text, remove_own_dir, run_dir, write_csv, write_parquet
 from sellerlens.sources.tables import RawTables, TableLoadError, conform, find_tables, unparsable_counts
 from sellerlens.sources.upsert import read_table, upsert
 
@@ -45,9 +46,9 @@ def _staged_name(table: str, out: str) -> str:
 
 
 def stage_raw_tables(
-    spark: SparkSession, t: RawTables, buckets: int | None = None, out: str | None = None
+    spark: SparkSession, t: RawTables, buckets: int | None = None, out: str | None = None, names: Iterable[str] = tuple(STAGE_KEYS)
 ) -> dict[str, DataFrame]:
-    """Write orders, items and buyers once without copies, for all datasets of a run.
+    """Write orders, items and buyers (or those of ``names``) once without copies, for all datasets of a run.
 
     Each dataset of the run then reads the staged tables and skips its own
     deduplication, so the raw tables are scanned and deduplicated once.
@@ -63,8 +64,8 @@ def stage_raw_tables(
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = out or run_dir(spark, "staged")
     staged = {}
-    for name, key in STAGE_KEYS.items():
-        table = _staged_name(name, out)
+    for name in names:
+        key, table = STAGE_KEYS[name], _staged_name(name, out)
         (
             t.read(name)
             .repartition(buckets, key)
@@ -72,6 +73,7 @@ def stage_raw_tables(
             .write.bucketBy(buckets, key)
             .sortBy(key)
             .option("path", f"{out}/{name}")
+            .option("compression", PARQUET_CODEC)
             .mode("errorifexists")
             .saveAsTable(table)
         )

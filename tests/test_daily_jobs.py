@@ -4,10 +4,12 @@ import datetime as dt
 
 import pytest
 
+from sellerlens import datasets
 from sellerlens.plans import notifications, repair, sales, sales_job
 from sellerlens.plans.dimensions import product_dim
 from sellerlens.schemas import RAW_TABLES
 from sellerlens.sources import runs
+from sellerlens.sources.tables import RawTables
 from tests.support import rows
 
 DAY = dt.date(2018, 8, 31)
@@ -92,6 +94,13 @@ def test_notifications_are_sent_once(spark, scratch_dir):
     assert notifications.notify_sellers(spark, orders.limit(0), items, DAY, scratch_dir).count() == 4
 
 
+def test_runs_of_a_week_read_the_raw_tables_once(spark, sf0001, monkeypatch):
+    read, names = RawTables.read, []
+    monkeypatch.setattr(RawTables, "read", lambda t, name: names.append(name) or read(t, name))
+    assert datasets.alert_notifications(spark, sf0001).count() > 0
+    assert sorted(names) == ["market_orders", "order_items"]
+
+
 def test_repaired_tables_need_no_repair(spark, scratch_dir):
     statuses = ["delivered", "Delivered ", " SHIPPED", "lost", "", "delivered\t", None]
     zips = ["01001", "1001", " 7 ", "x1001", "123456", "", None]
