@@ -14,8 +14,8 @@ from sellerlens.functions.calendar import month_key
 from sellerlens.operators import sketches
 from sellerlens.operators.joins import distinct_rows
 
-# HyperLogLog++ relative standard deviation: 2% keeps 99% of estimates well within 5%.
-DISTINCT_RSD = 0.02
+# 2^13 registers: a standard error of about 1.1% keeps 99% of estimates well within 5%.
+LOG_REGISTERS = 13
 # Rank accuracy of the quantile sketch: errors stay below n / QUANTILE_ACCURACY ranks.
 QUANTILE_ACCURACY = 10_000
 
@@ -23,7 +23,11 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_customers_by_seller_month(
     orders: DataFrame, items: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """Estimated distinct persons per seller and purchase month (HyperLogLog++)."""
+    """Estimated distinct persons per seller and purchase month (HyperLogLog).
+
+    The sketch of a group grows with its persons up to its full size. Most
+    sellers have few buyers in a month, so a task can hold many groups.
+    """
     o = distinct_rows(
         orders.filter(F.col("order_status") == "delivered").select(
             "order_id", "customer_id", month_key("order_purchase_timestamp").alias("refym")
@@ -32,7 +36,7 @@ def approx_distinct_customers_by_seller_month(
     people = distinct_rows(customers.select("customer_id", "customer_unique_id"))
     rows = o.join(people, "customer_id").join(items.select("order_id", "seller_id"), "order_id")
     return rows.groupBy("seller_id", "refym").agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("approx_persons")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", LOG_REGISTERS)).alias("approx_persons")
     )
 
 

@@ -10,7 +10,13 @@ from sellerlens import datasets
 from sellerlens.functions.geo import EARTH_RADIUS_KM
 from sellerlens.operators import geocode
 from sellerlens.sources.tables import RawTables
-from tests.support import duck
+from tests.support import duck, plan_of
+
+
+def test_sketches_of_small_groups_are_small(spark, sf0001):
+    # A hash aggregate would hold the full-size registers of every seller and month at once.
+    plan = plan_of(datasets.approx_distinct_customers_by_seller_month(spark, sf0001))
+    assert "ObjectHashAggregate(keys=[seller_id" in plan
 
 
 def test_approx_distinct_within_bounds(spark, sf001):
