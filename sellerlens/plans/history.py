@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sellerlens.functions.calendar import as_date, day, month_key
 from sellerlens.operators.joins import ITEM_COLUMNS, distinct_rows, order_lines, with_customer
 from sellerlens.plans.sales import SALES_FACT_COLUMNS, described_lines
-from sellerlens.sources.sinks import write_parquet
+from sellerlens.sources.sinks import PARQUET_CODEC
 
 # The status that an order had once each of these happened, latest first.
 MILESTONES = {
@@ -52,10 +52,23 @@ def _runs(until: dt.date, tell_open: bool) -> Column:
     return F.filter(runs, lambda r: r["state"].isNotNull())
 
 
-def sales_fact_history(
-    orders: DataFrame, items: DataFrame, sellers: DataFrame, products: DataFrame, customers: DataFrame, since: dt.date, until: dt.date
+def sales_lines_history(
+    orders: DataFrame, items: DataFrame, sellers: DataFrame, products: DataFrame, customers: DataFrame, until: dt.date
 ) -> DataFrame:
-    """The sales fact of every day from ``since`` to ``until``, with ``valid_from`` and ``valid_to``.
+    """Described lines of all orders purchased by ``until``, with the dates that ``sales_fact_history`` needs."""
+    kept = distinct_rows(
+        orders.where(as_date("order_purchase_timestamp") <= day(until)).select(
+            "order_id", "customer_id", "order_status", "order_purchase_timestamp", *MILESTONES.values()
+        ),
+        by="customer_id",
+    )
+    kept = with_customer(kept, distinct_rows(customers.select("customer_id", "customer_unique_id"), by="customer_id"), ["customer_unique_id"])
+    lines = order_lines(kept, distinct_rows(items.select("order_id", *ITEM_COLUMNS), by="order_id"))
+    return described_lines(lines, sellers, products)
+
+
+def sales_fact_history(lines: DataFrame, since: dt.date, until: dt.date) -> DataFrame:
+    """The sales fact of every day from ``since`` to ``until``, with ``valid_from`` and ``valid_to``, from ``sales_lines_history``.
 
     The fact of a day counts that day as its last one, and its open period
     starts on the first day of the month before. An order then has the status
@@ -65,31 +78,27 @@ def sales_fact_history(
     bought = F.greatest(as_date("order_purchase_timestamp"), day(since))
     open_to = F.last_day(F.add_months(as_date("order_purchase_timestamp"), 1))
     turns = F.array(bought, F.date_add("open_to", 1), *(as_date(c) for c in MILESTONES.values()))
-    kept = distinct_rows(
-        orders.where(as_date("order_purchase_timestamp") <= day(until)).select(
-            "order_id", "customer_id", "order_status", "order_purchase_timestamp", *MILESTONES.values()
-        )
-    )
-    kept = kept.withColumn("open_to", open_to).withColumn(
+    lines = lines.withColumn("open_to", open_to).withColumn(
         "turns", F.array_sort(F.array_distinct(F.filter(turns, lambda on: on.between(bought, day(until)))))
     )
-    kept = kept.select(
-        "order_id", "customer_id", "order_purchase_timestamp", _runs(until, True).alias("told_apart"), _runs(until, False).alias("runs")
-    )
-    kept = with_customer(kept, distinct_rows(customers.select("customer_id", "customer_unique_id")), ["customer_unique_id"])
-    lines = order_lines(kept, distinct_rows(items.select("order_id", *ITEM_COLUMNS), by="order_id"))
     # The open period shows missing amounts as zero, so only those change when it ends.
     missing = F.col("price").isNull() | F.col("freight_value").isNull()
-    lines = lines.withColumn("run", F.explode(F.when(missing, F.col("told_apart")).otherwise(F.col("runs"))))
+    lines = lines.withColumn("run", F.explode(F.when(missing, _runs(until, True)).otherwise(_runs(until, False))))
     zero = F.lit(0).cast("decimal(12,2)")
     amounts = {c: F.when(F.col("run.state.is_open"), F.coalesce(c, zero)).otherwise(F.col(c)) for c in ("price", "freight_value")}
     lines = lines.withColumns({**amounts, "order_status": F.col("run.state.order_status")})
-    return described_lines(lines, sellers, products).select(*SALES_FACT_COLUMNS, "run.valid_from", "run.valid_to")
+    return lines.withColumn("price2", F.col("price") + F.col("freight_value")).select(
+        *SALES_FACT_COLUMNS, "run.valid_from", "run.valid_to"
+    )
 
 
-def write_history(history: DataFrame, path: str) -> None:
-    """Store the history under ``path``, partitioned by month of purchase."""
-    write_parquet(history, path, partition_by=["refym"])
+def write_history(lines: DataFrame, path: str, since: dt.date, until: dt.date) -> None:
+    """Store the history of ``lines`` under ``path``, partitioned by month of purchase.
+
+    Each line is sent to its month once and only then becomes one row for each run of days.
+    """
+    history = sales_fact_history(lines.hint("rebalance", "refym"), since, until)
+    history.write.mode("overwrite").option("compression", PARQUET_CODEC).partitionBy("refym").parquet(path)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

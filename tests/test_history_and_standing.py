@@ -6,7 +6,7 @@ import random
 from sellerlens import datasets
 from sellerlens.operators.ranking import rows_below
 from sellerlens.plans import history
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def test_history_gives_back_the_fact_of_a_day(spark, sf0001, scratch_dir):
@@ -19,6 +19,16 @@ def test_history_gives_back_the_fact_of_a_day(spark, sf0001, scratch_dir):
     assert early.where("refym > '201801' OR (refym < '201712' AND order_status <> 'delivered')").isEmpty()
 
 
+def test_lines_become_runs_of_days_after_all_joins(spark, sf0001):
+    t = datasets.tables(spark, sf0001)
+    lines = history.sales_lines_history(
+        t.market_orders, t.order_items, t.sellers, datasets._product_dim(t), t.customers, datasets.HISTORY_UNTIL
+    )
+    plan = plan_of(history.sales_fact_history(lines.hint("rebalance", "refym"), datasets.HISTORY_SINCE, datasets.HISTORY_UNTIL))
+    assert plan.count("Generate") == 1
+    assert plan.index("Generate") < plan.index("Exchange") < plan.index("Join")
+
+
 def test_slower_sellers_are_found(spark, scratch_dir):
     # Made-up handovers: one a day, after 1 or 3 days; from July on seller b needs 6 days.
     orders, items = [], []
