@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sellerlens import datasets
-from sellerlens.plans import reports
+from sellerlens.plans import learning, reports
 from sellerlens.sources.tables import RawTables
 
 
@@ -116,3 +116,14 @@ def test_hub_centres_are_nearest_for_their_orders(spark, sf001):
     nearest = np.argmax(p @ c.T, axis=1)
     counts = np.bincount(nearest, minlength=len(hubs))
     assert np.abs(counts - hubs.orders.to_numpy()).sum() <= 0.01 * len(dest)
+
+
+def test_features_are_spread_over_enough_tasks(spark, monkeypatch):
+    monkeypatch.setattr(learning, "ROWS_PER_TASK", 10)
+    features = spark.range(500).coalesce(1).selectExpr(
+        "cast(id AS string) AS order_id", "'delivered' AS order_status", "timestamp_ntz'2018-01-01' AS purchased",
+        "timestamp_ntz'2018-01-09' AS order_delivered_customer_date",
+    )
+    train, _ = learning._windows(features, learning.TRAIN_BEFORE, learning.SCORE_UNTIL)
+    sizes = train.rdd.glom().map(len).collect()
+    assert sum(sizes) == 500 and len(sizes) == 50 and max(sizes) < 40
