@@ -10,6 +10,7 @@ told apart by a flag, instead of two branches that repeat every join.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,9 +83,10 @@ def period_flags(open_from: dt.date, as_of: dt.date) -> tuple[Column, Column]:
     return settled | is_open, is_open
 
 
-def described_lines(lines: DataFrame, sellers: DataFrame, products: DataFrame | None) -> DataFrame:
-    """Order lines with their seller's place, category names (if ``products`` is given), calendar parts and gross amount."""
-    lines = with_seller(lines, sellers, ["seller_city", "seller_state"])
+def described_lines(lines: DataFrame, sellers: DataFrame | None, products: DataFrame | None) -> DataFrame:
+    """Order lines with their seller's place and category names (if these tables are given), calendar parts and gross amount."""
+    if sellers is not None:
+        lines = with_seller(lines, sellers, ["seller_city", "seller_state"])
     if products is not None:
         lines = with_product(lines, products)
     return lines.withColumns(calendar_parts("order_purchase_timestamp")).withColumn(
@@ -120,7 +122,15 @@ def sales_fact(
     # so a buyer table too large to broadcast is shuffled against orders, not items.
     people = distinct_rows(customers.select("customer_id", "customer_unique_id"), deduplicated, by="customer_id")
     kept = with_customer(kept, people, ["customer_unique_id"])
-    lines = order_lines(kept, distinct_rows(items.select("order_id", *ITEM_COLUMNS), deduplicated, by="order_id"))
+    return fact_of_lines(order_lines(kept, distinct_rows(items.select("order_id", *ITEM_COLUMNS), deduplicated, by="order_id")), sellers, products)
+
+
+def fact_of_lines(lines: DataFrame, sellers: DataFrame | None, products: DataFrame | None, more: Sequence[str] = ()) -> DataFrame:
+    """Sales fact rows of order lines with their buyer; ``_open`` tells lines of the open period.
+
+    Lines that have their seller's place or category names already need no
+    ``sellers`` or ``products``. ``more`` names further columns to keep.
+    """
     zero = F.lit(0).cast("decimal(12,2)")
     lines = lines.withColumns(
         {
@@ -131,7 +141,7 @@ def sales_fact(
         }
     )
     fact = described_lines(lines, sellers, products)
-    return fact.select(*[c for c in SALES_FACT_COLUMNS if c in fact.columns])
+    return fact.select(*[c for c in SALES_FACT_COLUMNS if c in fact.columns], *more)
 
 
 def seller_sales_summary(fact: DataFrame) -> DataFrame:

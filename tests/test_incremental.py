@@ -1,11 +1,13 @@
 """The incremental sales fact equals a full build after any increments and boundary moves."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
 from sellerlens.plans import dimensions, incremental, sales
 from sellerlens.sources.tables import RawTables
+from tests.test_daily_jobs import order, tables
 
 
 def _full(t, period):
@@ -56,3 +58,17 @@ def test_replaying_an_increment_changes_nothing(spark, sf0001, scratch_dir):
     again = incremental.read_fact(spark, fact).collect()
     assert sorted(first, key=str) == sorted(again, key=str)
     assert len(again) == _full(t, period).count()
+
+
+def test_orders_that_change_replace_their_rows_and_no_kept_row_is_written_again(spark, scratch_dir):
+    """All rows are made up: of three orders, one is canceled, one moves to another month and one stays."""
+    fact, state = f"{scratch_dir}/fact", f"{scratch_dir}/state"
+    period = incremental.Period(dt.date(2018, 8, 1), dt.date(2018, 9, 3))
+    may, june = dt.datetime(2018, 5, 5), dt.datetime(2018, 6, 5)
+    incremental.refresh_sales_fact(spark, fact, state, tables(spark, [order(1, may), order(2, may), order(3, may)]), period)
+    before = set(glob.glob(f"{state}/**/*.parquet", recursive=True))
+    later = tables(spark, [order(1, may, "canceled"), order(2, june)])
+    incremental.refresh_sales_fact(spark, fact, state, {"market_orders": later["market_orders"]}, period, period)
+    got = {(r.order_id, r.refym, r.seller_city) for r in incremental.read_fact(spark, fact).collect()}
+    assert got == {("o2", "201806", "city"), ("o3", "201805", "city")}
+    assert before < set(glob.glob(f"{state}/**/*.parquet", recursive=True))
