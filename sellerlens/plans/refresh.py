@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from sellerlens.functions.calendar import month_key
 from sellerlens.operators import geocode
+from sellerlens.operators.joins import distinct_rows
 from sellerlens.plans import delivery, dimensions, sales
 from sellerlens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RAW_TABLES
 from sellerlens.sources.sinks import PARQUET_CODEC, read_csv, read_csv_text, remove_own_dir, run_dir, write_csv, write_parquet
@@ -46,7 +47,12 @@ def _staged_name(table: str, out: str) -> str:
 
 
 def stage_raw_tables(
-    spark: SparkSession, t: RawTables, buckets: int | None = None, out: str | None = None, names: Iterable[str] = tuple(STAGE_KEYS)
+    spark: SparkSession,
+    t: RawTables,
+    buckets: int | None = None,
+    out: str | None = None,
+    names: Iterable[str] = tuple(STAGE_KEYS),
+    lookups: dict[str, tuple[str, DataFrame]] | None = None,
 ) -> dict[str, DataFrame]:
     """Write orders, items and buyers (or those of ``names``) once without copies, for all datasets of a run.
 
@@ -56,7 +62,9 @@ def stage_raw_tables(
     number of buckets (buyers by ``customer_id``), so every later join of
     orders to their items reads matching buckets side by side instead of
     shuffling the item table again. Rows are dealt out by bucket before the
-    write, so each bucket is one file. The staged files are intermediate data:
+    write, so each bucket is one file. ``lookups`` gives, for a staged table, a
+    key and a table with one row for each value of it; its columns are added
+    before staging, so the datasets need not join them again. The staged files are intermediate data:
     they go to ``out``, a new folder from ``run_dir``, and only their table
     names, unique to this run, are registered in the session catalog.
     ``drop_staged`` removes both.
@@ -66,9 +74,12 @@ def stage_raw_tables(
     staged = {}
     for name in names:
         key, table = STAGE_KEYS[name], _staged_name(name, out)
+        rows = t.read(name)
+        if lookups and name in lookups:
+            by, lookup = lookups[name]
+            rows = rows.join(lookup, by, "left").select(*rows.columns, *[c for c in lookup.columns if c != by])
         (
-            t.read(name)
-            .repartition(buckets, key)
+            rows.repartition(buckets, key)
             .distinct()
             .write.bucketBy(buckets, key)
             .sortBy(key)
@@ -77,7 +88,7 @@ def stage_raw_tables(
             .mode("errorifexists")
             .saveAsTable(table)
         )
-        staged[name] = spark.table(table).select(*RAW_TABLES[name].fieldNames())
+        staged[name] = spark.table(table).select(*rows.columns)
     return staged
 
 
@@ -88,6 +99,13 @@ def drop_staged(spark: SparkSession, out: str) -> None:
     remove_own_dir(spark, out)
 
 
+def write_product_dim(spark: SparkSession, t: RawTables, out: str) -> DataFrame:
+    """Write the product dimension under ``out``; returns it as written."""
+    dim = dimensions.product_dim(t.products, t.category_translation)
+    write_parquet(dim, f"{out}/product_dim")
+    return _written(spark, f"{out}/product_dim", dim)
+
+
 def write_sales_datasets(
     spark: SparkSession,
     t: RawTables,
@@ -100,23 +118,23 @@ def write_sales_datasets(
 
     The fact and the summary are partitioned by ``refym``. Returns the row
     count of each written dataset, read from the written files. ``staged``
-    holds orders, items and buyers already free of copies.
+    holds orders with their buyers and items with their category names, free of
+    copies and laid out for their join; the product dimension is written then.
     """
     open_from = open_from or sales.default_open_from(as_of)
     sales.check_period(open_from, as_of)
     counts: dict[str, int] = {}
 
-    dim = dimensions.product_dim(t.products, t.category_translation)
-    write_parquet(dim, f"{out}/product_dim")
-    dim = _written(spark, f"{out}/product_dim", dim)
-    counts["product_dim"] = dim.count()
-
-    raw = staged or {n: t.read(n) for n in ("market_orders", "order_items", "customers")}
-    fact = sales.sales_fact(
-        raw["market_orders"], raw["order_items"], t.sellers, dim, raw["customers"],
-        open_from, as_of, deduplicated=staged is not None,
-    )
-    write_parquet(fact, f"{out}/sales_fact", partition_by=["refym"])
+    if staged:
+        counts["product_dim"] = spark.read.parquet(f"{out}/product_dim").count()
+        fact = sales.sales_fact(
+            staged["market_orders"], staged["order_items"], t.sellers, None, None, open_from, as_of, deduplicated=True
+        )
+    else:
+        dim = write_product_dim(spark, t, out)
+        counts["product_dim"] = dim.count()
+        fact = sales.sales_fact(t.market_orders, t.order_items, t.sellers, dim, t.customers, open_from, as_of)
+    write_parquet(fact, f"{out}/sales_fact", partition_by=["refym"], rebalance=not staged)
     fact = _written(spark, f"{out}/sales_fact", fact)
     counts["sales_fact"] = fact.count()
 
@@ -138,15 +156,19 @@ def daily_refresh(
 ) -> DataFrame:
     """Every reporting dataset for one ``as_of``, in dependency order.
 
-    Orders, items and buyers are staged once without copies; then sales;
-    then geocode cleaning, centroids from the written cleaned points, the
-    delivery fact from the written centroids and product dimension, its
-    summary from the written fact, and the delivery alerts. The staged tables
+    Orders with their buyers and items with their category names are staged
+    once without copies, after the product dimension; then sales; then geocode cleaning, centroids from the written cleaned points, the
+    delivery fact from the written centroids, its summary from the written fact, and the delivery alerts. The staged tables
     are removed at the end, also when a step fails.
     """
     work = run_dir(spark, "staged")
     try:
-        staged = stage_raw_tables(spark, t, out=work)
+        buyers = t.customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix")
+        lookups = {
+            "market_orders": ("customer_id", distinct_rows(buyers, by="customer_id")),
+            "order_items": ("product_id", write_product_dim(spark, t, out)),
+        }
+        staged = stage_raw_tables(spark, t, out=work, names=lookups, lookups=lookups)
         return _report(spark, _write_all_datasets(spark, t, staged, out, as_of, open_from))
     finally:
         drop_staged(spark, work)
@@ -156,7 +178,6 @@ def _write_all_datasets(
     spark: SparkSession, t: RawTables, staged: dict[str, DataFrame], out: str, as_of: dt.date, open_from: dt.date | None
 ) -> dict[str, int]:
     counts = write_sales_datasets(spark, t, out, as_of, open_from, staged)
-    dim = spark.read.parquet(f"{out}/product_dim")
 
     clean = geocode.clean_geolocation(t.geolocation)
     write_parquet(clean, f"{out}/clean_geolocation")
@@ -169,10 +190,9 @@ def _write_all_datasets(
     counts["zip_centroids"] = centroids.count()
 
     fact = delivery.delivery_fact(
-        staged["market_orders"], staged["order_items"], t.sellers, dim, staged["customers"], centroids,
-        deduplicated=True,
+        staged["market_orders"], staged["order_items"], t.sellers, None, None, centroids, deduplicated=True
     )
-    write_parquet(fact, f"{out}/delivery_fact", partition_by=["refym"])
+    write_parquet(fact, f"{out}/delivery_fact", partition_by=["refym"], rebalance=False)
     fact = _written(spark, f"{out}/delivery_fact", fact)
     counts["delivery_fact"] = fact.count()
 

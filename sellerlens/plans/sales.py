@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sellerlens.functions.calendar import calendar_parts, ntz
 from sellerlens.functions.labels import category_label, state_name
 from sellerlens.operators.joins import (
+    CATEGORY_NAMES,
     ITEM_COLUMNS,
     distinct_rows,
     order_lines,
@@ -99,14 +100,15 @@ def sales_fact(
     items: DataFrame,
     sellers: DataFrame,
     products: DataFrame | None,
-    customers: DataFrame,
+    customers: DataFrame | None,
     open_from: dt.date,
     as_of: dt.date,
     deduplicated: bool = False,
 ) -> DataFrame:
     """The sales fact: one row per order item of the kept orders.
 
-    ``products`` is the product dimension (both category names; None leaves them out). Identical
+    ``products`` is the product dimension (both category names; None leaves them out,
+    unless the items have them). ``customers`` may be None if the orders name their buyer. Identical
     input copies count once; an order without items keeps one row of nulls.
     ``deduplicated`` says the orders, items and buyers hold no copies already.
     """
@@ -115,14 +117,18 @@ def sales_fact(
     end = ntz(as_of + dt.timedelta(days=1))
     # The redundant upper bound reaches the Parquet scan as a pushed filter.
     kept = orders.filter(F.col("order_purchase_timestamp") < end).filter(keep)
+    buyer = ["customer_unique_id"] if customers is None else []
     kept = distinct_rows(
-        kept.select("order_id", "customer_id", "order_status", "order_purchase_timestamp"), deduplicated, by="customer_id"
+        kept.select("order_id", "customer_id", "order_status", "order_purchase_timestamp", *buyer), deduplicated, by="customer_id"
     ).withColumn("_open", is_open)
     # The buyer depends only on the order: join it before fanning out to items,
     # so a buyer table too large to broadcast is shuffled against orders, not items.
-    people = distinct_rows(customers.select("customer_id", "customer_unique_id"), deduplicated, by="customer_id")
-    kept = with_customer(kept, people, ["customer_unique_id"])
-    return fact_of_lines(order_lines(kept, distinct_rows(items.select("order_id", *ITEM_COLUMNS), deduplicated, by="order_id")), sellers, products)
+    if customers is not None:
+        people = distinct_rows(customers.select("customer_id", "customer_unique_id"), deduplicated, by="customer_id")
+        kept = with_customer(kept, people, ["customer_unique_id"])
+    names = [c for c in CATEGORY_NAMES if c in items.columns]
+    items = distinct_rows(items.select("order_id", *ITEM_COLUMNS, *names), deduplicated, by="order_id")
+    return fact_of_lines(order_lines(kept, items, names), sellers, products)
 
 
 def fact_of_lines(lines: DataFrame, sellers: DataFrame | None, products: DataFrame | None, more: Sequence[str] = ()) -> DataFrame:

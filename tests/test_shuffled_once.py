@@ -1,7 +1,7 @@
 """Jobs over large tables send each row over the network as rarely as they can. All rows are made up."""
 
 from sellerlens import datasets
-from sellerlens.plans import delivery, sales
+from sellerlens.plans import delivery, refresh, sales
 from sellerlens.sources.tables import RawTables
 from tests.support import plan_of
 
@@ -20,3 +20,16 @@ def test_distinct_counts_of_the_summary_skip_nulls(spark):
     fact = spark.createDataFrame(rows, ", ".join(f"{c} {'int' if c in columns[-3:] else 'string'}" for c in columns))
     (row,) = sales.seller_sales_summary(fact).collect()
     assert (row.cnt_order, row.cnt_cust, row.amt_1) == (4, 2, 6)
+
+
+def test_facts_of_a_daily_refresh_share_their_joins(spark, sf0001, monkeypatch):
+    write, joins = refresh.write_parquet, {}
+
+    def noted(df, path, *args, **options):
+        joins[path.rsplit("/", 1)[1]] = plan_of(df).count("Join ")
+        write(df, path, *args, **options)
+
+    monkeypatch.setattr(refresh, "write_parquet", noted)
+    assert datasets.daily_refresh(spark, sf0001).count() == 8
+    # Items and sellers; for deliveries also the places of buyer and seller.
+    assert (joins["sales_fact"], joins["delivery_fact"]) == (2, 4)
