@@ -23,7 +23,7 @@ from sellerlens.plans import dimensions, sales
 from sellerlens.plans.incremental import SALES_TABLES, affected_orders
 from sellerlens.schemas import RAW_TABLES
 from sellerlens.sources.runs import list_parts, listed_parts, new_folder, read_parts
-from sellerlens.sources.sinks import write_parquet
+from sellerlens.sources.sinks import stored, write_parquet
 
 FACT, SUMMARY = "sales_fact", "seller_sales_summary"
 # One row of these concerns orders of many months, so rows that were sent before are told apart.
@@ -34,16 +34,20 @@ def _folders(listed: dict[str, str | None], table: str) -> list[str | None]:
     return [folder for part, folder in listed.items() if part.split("/")[0] == table]
 
 
-def _write_months(spark: SparkSession, df: DataFrame, folder: str, months: list[str]) -> dict[str, str | None]:
+def _write_months(
+    spark: SparkSession, df: DataFrame, folder: str, months: list[str], rebalance: bool = True
+) -> dict[str, str | None]:
     """Write ``df`` with a folder for each month; the parts of ``months`` that this gives, None where no row is left."""
-    write_parquet(df.withColumn("month", F.col("refym")), folder, ["month"])
+    write_parquet(df.withColumn("month", F.col("refym")), folder, ["month"], rebalance=rebalance)
     written = spark.read.schema("refym string, month string").parquet(folder)
     filled = {row.month for row in written.select("month").distinct().collect()}
     table = folder.rsplit("/", 1)[1]
     return {f"{table}/{m}": f"{folder}/month={m}" if m in filled else None for m in months}
 
 
-def _changed_months(raw: dict[str, DataFrame], arrived: dict[str, DataFrame], last: dt.date | None, as_of: dt.date) -> list[str]:
+def _changed_months(
+    raw: dict[str, DataFrame], arrived: dict[str, DataFrame], last: dt.date | None, as_of: dt.date, work: str
+) -> list[str]:
     """Purchase months whose fact rows the arrivals or the new date can change: at most one for each month of the data."""
     bought = F.col("order_purchase_timestamp")
     orders = raw["market_orders"].where(bought < ntz(as_of + dt.timedelta(days=1)))
@@ -52,7 +56,7 @@ def _changed_months(raw: dict[str, DataFrame], arrived: dict[str, DataFrame], la
         # Orders that become visible, and those that now have to be delivered to stay.
         spans = [(last + dt.timedelta(days=1), as_of + dt.timedelta(days=1)), (sales.default_open_from(last), sales.default_open_from(as_of))]
         moved = reduce(lambda a, b: a | b, ((bought >= ntz(start)) & (bought < ntz(end)) for start, end in spans))
-        touched = affected_orders(arrived, orders, raw["order_items"], raw["products"], None)
+        touched = stored(affected_orders(arrived, orders, raw["order_items"], raw["products"], None), f"{work}/touched")
         changed = orders.join(touched, "order_id", "left_semi").unionByName(orders.where(moved))
     return sorted(row.month for row in changed.select(month_key(bought).alias("month")).distinct().collect())
 
@@ -74,22 +78,29 @@ def update_sales(spark: SparkSession, path: str, arrived: dict[str, DataFrame],
     for name in SALES_TABLES:
         if name in arrived:
             changes[f"{name}/{as_of}"] = f"{base}/{name}"
-            arrived[name].select(*RAW_TABLES[name].fieldNames()).distinct().write.parquet(f"{base}/{name}")
-    stored = listed | changes
+            # Copies are dropped where the rows are used.
+            write_parquet(arrived[name].select(*RAW_TABLES[name].fieldNames()), f"{base}/{name}")
+    known = listed | changes
     new = {name: read_parts(spark, [f"{base}/{name}"], RAW_TABLES[name]) for name in SALES_TABLES if name in arrived}
     for name in new.keys() & SHARED_TABLES:
-        new[name] = new[name].subtract(read_parts(spark, _folders(listed, name), RAW_TABLES[name]))
-    raw = {name: read_parts(spark, _folders(stored, name), RAW_TABLES[name]) for name in SALES_TABLES}
-    months = _changed_months(raw, new, last, as_of)
+        new[name] = stored(new[name].subtract(read_parts(spark, _folders(listed, name), RAW_TABLES[name])), f"{base}/new/{name}")
+        if new[name].isEmpty():
+            del new[name]
+    raw = {name: read_parts(spark, _folders(known, name), RAW_TABLES[name]) for name in SALES_TABLES}
+    months = _changed_months(raw, new, last, as_of, base)
     if months:
         bought = F.col("order_purchase_timestamp")
         first = ntz(dt.date(int(months[0][:4]), int(months[0][4:]), 1))
         orders = raw["market_orders"].where((bought >= first) & month_key(bought).isin(months))
-        dim = dimensions.product_dim(raw["products"].distinct(), raw["category_translation"].distinct())
-        fact = sales.sales_fact(
-            orders, raw["order_items"], raw["sellers"].distinct(), dim, raw["customers"], sales.default_open_from(as_of), as_of
-        )
-        rebuilt = _write_months(spark, fact, f"{base}/{FACT}", months)
+        items, buyers = raw["order_items"], raw["customers"]
+        if last is not None:
+            # Few months: their orders are sent to the items and buyers of all months, not these to them.
+            orders = stored(orders, f"{base}/orders_of_months")
+            items = items.join(orders.select("order_id"), "order_id", "left_semi")
+            buyers = buyers.join(orders.select("customer_id"), "customer_id", "left_semi")
+        dim = stored(dimensions.product_dim(raw["products"].distinct(), raw["category_translation"].distinct()), f"{base}/product_dim")
+        fact = sales.sales_fact(orders, items, raw["sellers"].distinct(), dim, buyers, sales.default_open_from(as_of), as_of)
+        rebuilt = _write_months(spark, fact, f"{base}/{FACT}", months, rebalance=False)
         changes |= rebuilt
         summary = sales.seller_sales_summary(read_parts(spark, list(rebuilt.values()), fact.schema))
         changes |= _write_months(spark, summary, f"{base}/{SUMMARY}", months)

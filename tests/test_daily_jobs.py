@@ -10,7 +10,7 @@ from sellerlens.plans.dimensions import product_dim
 from sellerlens.schemas import RAW_TABLES
 from sellerlens.sources import runs
 from sellerlens.sources.tables import RawTables
-from tests.support import rows
+from tests.support import plan_of, rows
 
 DAY = dt.date(2018, 8, 31)
 
@@ -74,6 +74,20 @@ def test_sales_update_rebuilds_changed_months_only(spark, scratch_dir, first):
     assert folders() == after
 
 
+def test_later_sales_updates_pick_the_items_of_their_months_where_they_lie(spark, scratch_dir, first, monkeypatch):
+    build, plans = sales.sales_fact, []
+
+    def noted(orders, items, sellers, products, customers, *period):
+        plans.append((plan_of(items), plan_of(customers)))
+        return build(orders, items, sellers, products, customers, *period)
+
+    monkeypatch.setattr(sales, "sales_fact", noted)
+    sales_job.update_sales(spark, scratch_dir, first, DAY)
+    sales_job.update_sales(spark, scratch_dir, tables(spark, [order(9, dt.datetime(2018, 6, 7))]), DAY + dt.timedelta(days=1))
+    for plan in plans[1]:
+        assert "LeftSemi" in plan and "hashpartitioning" not in plan
+
+
 def test_notifications_are_sent_once(spark, scratch_dir):
     bought = dt.datetime(2018, 8, 27)
     raw = tables(spark, [order(1, bought), order(2, bought, carrier=dt.datetime(2018, 8, 31, 9), delivered=dt.datetime(2018, 9, 1))])
